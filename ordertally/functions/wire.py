@@ -13,13 +13,8 @@ from pyspark.sql import functions as F
 
 from ordertally.functions.timecols import format_wire_time, parse_wire_time
 
-# A JSON document whose top-level value is an object or a string. Spark's
-# parser accepts trailing text after the first value, so the shape is checked
-# on the text as well.
-OBJECT_TEXT = r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*$"
-STRING_TEXT = r'^[ \t\r\n]*"[\s\S]*"[ \t\r\n]*$'
 # Optional minus sign and ASCII digits, the accepted integer text form.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 # Flag texts accepted as booleans.
 TRUE_TEXTS = ("True", "true")
 FALSE_TEXTS = ("False", "false")
@@ -81,7 +76,7 @@ def json_kind(var: Column) -> Column:
         F.when(t == "STRING", F.lit("string"))
         .when(t == "BOOLEAN", F.lit("boolean"))
         .when(t == "VOID", F.lit("null"))
-        .when(t.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"), F.lit("number"))
+        .when(t.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)\z"), F.lit("number"))
         .otherwise(F.lit("other"))
     )
 
@@ -109,51 +104,21 @@ def flag_text_value(text: Column) -> Column:
     return F.when(text.isin(*TRUE_TEXTS), F.lit(True)).when(text.isin(*FALSE_TEXTS), F.lit(False))
 
 
-def string_value(f: Column) -> Column:
-    """A field VARIANT's value when it is a JSON string, else NULL."""
-    return F.when(json_type(f) == "STRING", F.try_variant_get(f, "$", "string"))
-
-
-def integer_value(f: Column) -> Column:
-    """A JSON integer, or a string of optional '-' and ASCII digits, that fits 64 bits; else NULL."""
-    t = json_type(f)
-    text = F.try_variant_get(f, "$", "string")
-    return F.when(t.isin(*_INTEGER_TYPES), F.try_variant_get(f, "$", "bigint")).when(
-        (t == "STRING") & text.rlike(INTEGER_TEXT), text.try_cast("bigint")
-    )
-
-
-def flag_value(f: Column) -> Column:
-    """JSON true/false, or exactly 'True', 'true', 'False', 'false'; else NULL."""
-    t = json_type(f)
-    text = F.try_variant_get(f, "$", "string")
-    return (
-        F.when(t == "BOOLEAN", F.try_variant_get(f, "$", "boolean"))
-        .when((t == "STRING") & text.isin(*TRUE_TEXTS), F.lit(True))
-        .when((t == "STRING") & text.isin(*FALSE_TEXTS), F.lit(False))
-    )
-
-
 def id_value(f: Column) -> Column:
     """Order id text: a JSON string kept exactly, or a JSON integer as decimal text; else NULL."""
     t = json_type(f)
     return F.when(
-        (t == "STRING") | t.isin(*_INTEGER_TYPES) | t.rlike(r"^DECIMAL\([0-9]+,0\)$"),
+        (t == "STRING") | t.isin(*_INTEGER_TYPES) | t.rlike(r"^DECIMAL\([0-9]+,0\)\z"),
         F.try_variant_get(f, "$", "string"),
     )
 
 
-def time_value(f: Column) -> Column:
-    """TIMESTAMP_NTZ from a string that is exactly a valid 'YYYY-MM-DD HH:MM:SS', else NULL."""
-    return parse_wire_time(string_value(f))
-
-
 def whole_number_value(f: Column) -> Column:
     """A JSON number or numeric string holding a whole value ('1234.0' gives 1234), as BIGINT."""
     t = json_type(f)
     text = F.trim(F.try_variant_get(f, "$", "string"))
-    numeric = t.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$") | (
-        (t == "STRING") & text.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$")
+    numeric = t.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)\z") | (
+        (t == "STRING") & text.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z")
     )
     dec = text.try_cast("decimal(38,6)")
     return F.when(numeric & (dec == F.floor(dec)), dec.try_cast("bigint"))
@@ -169,7 +134,7 @@ def json_quote(text: Column) -> Column:
     Plain printable ASCII (the usual case) is wrapped as is; anything else is
     escaped character by character with higher-order functions, still in the JVM.
     """
-    plain = text.rlike(r"^[\x20\x21\x23-\x5b\x5d-\x7e]*$")
+    plain = text.rlike(r"^[\x20\x21\x23-\x5b\x5d-\x7e]*\z")
 
     def escape(ch: Column) -> Column:
         cp = F.ascii(ch)

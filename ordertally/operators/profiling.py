@@ -55,7 +55,7 @@ def late_events(messages: DataFrame, threshold_seconds: int = 60) -> DataFrame:
 
 def lookalike_ids(ids: DataFrame) -> DataFrame:
     """Digit-only ids that differ only by leading zeros, with their canonical text."""
-    digits = ids.select("id").where(F.col("id").rlike(r"^[0-9]+$")).distinct()
+    digits = ids.select("id").where(F.col("id").rlike(r"^[0-9]+\z")).distinct()
     canon = digits.withColumn("canonical", F.regexp_replace(F.col("id"), r"^0+(?=[0-9])", ""))
     w = Window.partitionBy("canonical")
     return (

@@ -56,8 +56,8 @@ def python_literal_as_json(texts: pd.Series) -> pd.Series:
 def whole_number_text(text: Column) -> Column:
     """BIGINT of a decimal text holding a whole value ('17', '1234.0', '1e3'); else NULL."""
     t = F.trim(text)
-    plain = t.rlike(r"^[+-]?[0-9]+([.]0*)?$")
-    sci = t.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$")
+    plain = t.rlike(r"^[+-]?[0-9]+([.]0*)?\z")
+    sci = t.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z")
     as_double = t.try_cast("double")
     return F.when(plain, F.regexp_extract(t, r"^([+-]?[0-9]+)", 1).try_cast("bigint")).when(
         sci & (as_double == F.floor(as_double)) & (F.abs(as_double) < F.lit(9.2e18)), as_double.cast("bigint")

@@ -17,8 +17,8 @@ COUNTED_ORDER_STATUS = "F"
 
 
 def cents(amount):
-    """Amount times 100, rounded half away from zero, as BIGINT (exact on the decimal value)."""
-    return F.round(amount.cast("decimal(38,10)") * F.lit(100), 0).cast("bigint")
+    """Amount times 100 (in floating point), rounded half away from zero, as BIGINT."""
+    return F.round(amount * F.lit(100.0), 0).cast("bigint")
 
 
 def events_as_orders(events: DataFrame) -> DataFrame:
