@@ -14,6 +14,7 @@ import json
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ordertally.functions import wire
 from ordertally.functions.timecols import format_wire_time, parse_wire_time
@@ -28,7 +29,7 @@ RELAY_PREFIX = "id:"
 ENTRY_COLUMNS = ["key", "writer", "id", "revenue", "revenue_counted", "stored_time"]
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def python_literal_as_json(texts: pd.Series) -> pd.Series:
     """JSON text of a Python dict literal, or NULL when the text is not one.
 
