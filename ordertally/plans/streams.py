@@ -192,7 +192,7 @@ def archive_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_counted_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each batch's counted revenue as one text file per batch folder; returns the lines."""
     lines = history_plans.export_counted_revenue(spark, tables_dir)
-    text.write_text_by_batch(lines, scratch_path(spark, "counted-revenue"), "batch_id", one_file=True)
+    text.write_text_by_batch(lines, scratch_path(spark, "counted-revenue"), "batch_id")
     return lines
 
 
