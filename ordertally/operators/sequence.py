@@ -33,15 +33,42 @@ from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ordertally.session import default_parallelism, materialize
 
 SAMPLE_ROWS = 50_000
 MIN_SAMPLES_PER_PART = 20
-MAX_PARTS = 1024
+MAX_PARTS = 256
 PART = "_part"
 
 
+def sortable(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Integer stand-ins for timestamp and date order columns (epoch microseconds or days).
+
+    Split boundaries are sampled to the driver and written back as literals;
+    integers and strings survive that round trip exactly, timestamps may not.
+    """
+    out, names = df, []
+    for i, c in enumerate(cols):
+        dtype = df.schema[c].dataType
+        if isinstance(dtype, T.TimestampType):
+            name = f"_sk{i}"
+            out = out.withColumn(name, F.unix_micros(F.col(c)))
+        elif isinstance(dtype, T.TimestampNTZType):
+            name = f"_sk{i}"
+            day = F.unix_date(F.col(c).cast("date")).cast("bigint")
+            micros = F.timestamp_diff("MICROSECOND", F.col(c).cast("date").cast("timestamp_ntz"), F.col(c))
+            out = out.withColumn(name, day * F.lit(86_400_000_000) + micros)
+        elif isinstance(dtype, T.DateType):
+            name = f"_sk{i}"
+            out = out.withColumn(name, F.unix_date(F.col(c)))
+        else:
+            name = c
+        names.append(name)
+    return out, names
+
+
 @dataclass
 class KeySplits:
     """Boundaries that cut hot keys into contiguous order ranges."""
@@ -170,9 +197,11 @@ def with_previous(
     input is already a stored table, so it is not written again.
     """
     key_cols, order_cols, value_cols = list(key_cols), list(order_cols), list(value_cols)
+    original_columns = df.columns
+    if splits is None and not landed:
+        df = materialize(df, "sequence-input")
+    df, order_cols = sortable(df, order_cols)
     if splits is None:
-        if not landed:
-            df = materialize(df, "sequence-input")
         splits = plan_key_splits(df, key_cols, order_cols)
     parted = df.withColumn(PART, part_column(splits))
     w = Window.partitionBy(*key_cols, PART).orderBy(*order_cols)
@@ -181,7 +210,9 @@ def with_previous(
         out = out.withColumn(prefix + v, F.lag(v).over(w))
     out = out.withColumn("_first_in_part", F.row_number().over(w) == 1)
     if not splits.bounds:
-        return out.withColumn(has_previous, ~F.col("_first_in_part")).drop(PART, "_first_in_part")
+        return out.withColumn(has_previous, ~F.col("_first_in_part")).select(
+            *original_columns, *[prefix + v for v in value_cols], has_previous
+        )
 
     # Last row of every part of a hot key; bounded by the number of boundaries.
     hot = parted.where(hot_key_column(splits))
@@ -207,7 +238,7 @@ def with_previous(
     joined = out.join(F.broadcast(carry), on=[*key_cols, PART], how="left")
     carried = F.col("_first_in_part") & F.col("_carried").isNotNull()
     return joined.select(
-        *df.columns,
+        *original_columns,
         *[F.when(carried, F.col("_c_" + v)).otherwise(F.col(prefix + v)).alias(prefix + v) for v in value_cols],
         (~F.col("_first_in_part") | carried).alias(has_previous),
     )
@@ -229,11 +260,15 @@ def running_totals(
     earlier ranges (a table with one row per range, broadcast).
     """
     order_cols, sum_cols = list(order_cols), list(sum_cols)
+    original_columns = df.columns
     if splits is None and not landed:
         df = materialize(df, "running-input")
+    df, order_cols = sortable(df, order_cols)
     keyed = df.withColumn("_all", F.lit(0))
     if splits is None:
-        splits = plan_key_splits(keyed, ["_all"], order_cols, target_share=1e-9)
+        # About four ranges per core: enough to spread the work, few enough for a compact CASE.
+        share = 1.0 / (4 * default_parallelism(df.sparkSession))
+        splits = plan_key_splits(keyed, ["_all"], order_cols, target_share=share)
     parted = keyed.withColumn(PART, part_column(splits))
     w = Window.partitionBy(PART).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = parted
@@ -246,6 +281,6 @@ def running_totals(
     )
     joined = out.join(F.broadcast(offsets), on=PART, how="left")
     return joined.select(
-        *df.columns,
+        *original_columns,
         *[(F.col(prefix + c) + F.coalesce(F.col("_o_" + c), F.lit(0))).alias(prefix + c) for c in sum_cols],
     )
