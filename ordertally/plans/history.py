@@ -20,14 +20,19 @@ def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.order_history(spark, tables_dir)
 
 
+def _history_with_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed orders as stored. Copies share their seq, so picking each id's highest seq needs no de-duplication."""
+    return tables.read_table(spark, tables_dir, "order_history")
+
+
 def absolute_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many orders count after all revisions, and the revenue they bring."""
-    return ledger.absolute_totals(_history(spark, tables_dir))
+    return ledger.absolute_totals(_history_with_copies(spark, tables_dir))
 
 
 def latest_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The last landed version of every order id."""
-    return ledger.latest_orders(_history(spark, tables_dir)).select(*ledger.ORDER_COLUMNS)
+    return ledger.latest_orders(_history_with_copies(spark, tables_dir)).select(*ledger.ORDER_COLUMNS)
 
 
 def previous_version(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,7 +143,7 @@ def export_uncounted_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def store_entries(spark: SparkSession, tables_dir: str, prefix: str = "") -> DataFrame:
     """Current orders as store rows, keyed by bare id (or with a prefix such as 'id:')."""
-    return store.store_entries(ledger.latest_orders(_history(spark, tables_dir)), prefix)
+    return store.store_entries(ledger.latest_orders(_history_with_copies(spark, tables_dir)), prefix)
 
 
 def map_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,8 +181,8 @@ def migrate_store_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def history_store_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return store.history_store_drift(_history(spark, tables_dir), tables.store_snapshot(spark, tables_dir))
+    return store.history_store_drift(_history_with_copies(spark, tables_dir), tables.store_snapshot(spark, tables_dir))
 
 
 def upsert_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return store.upsert_orders(tables.store_snapshot(spark, tables_dir), _history(spark, tables_dir))
+    return store.upsert_orders(tables.store_snapshot(spark, tables_dir), _history_with_copies(spark, tables_dir))
