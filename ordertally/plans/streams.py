@@ -21,7 +21,7 @@ from ordertally.operators import decode, encode, ledger, store
 from ordertally.operators.messages import land_decoded
 from ordertally.plans import history as history_plans
 from ordertally.plans import messages as message_plans
-from ordertally.session import scratch_path
+from ordertally.session import materialize, scratch_path
 from ordertally.sinks import text, topics
 from ordertally.sinks.store import VersionedTable
 from ordertally.sources import tables
@@ -255,4 +255,57 @@ def upsert_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merged
 
 
-__all__ = ["land_decoded", "wire", "encode"]
+
+
+def decode_orders(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Decode the order topic; rejected envelopes go to a quarantine table with raw value and reason.
+
+    With ``strict=True`` the first rejected envelope raises instead.
+    """
+    decoded = land_decoded(tables.order_messages(spark, tables_dir))
+    if strict:
+        decode.raise_on_reject(decoded)
+    decoded.where(F.col("reject_reason").isNotNull()).select(
+        "partition", "offset", "arrival", F.col("raw_key").alias("key"), F.col("raw_value").alias("value"), "reject_reason"
+    ).write.parquet(scratch_path(spark, "quarantine"))
+    return decoded.select(*decode.DECODED_COLUMNS)
+
+
+def parse_store_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed current-order entries, written as a table, with a report of keys whose value is not a record."""
+    snapshot = tables.store_snapshot(spark, tables_dir)
+    out = scratch_path(spark, "store-entries")
+    store.parse_store_snapshot(snapshot).write.parquet(f"{out}/entries")
+    store.non_record_keys(snapshot).write.parquet(f"{out}/not_records")
+    return spark.read.parquet(f"{out}/entries")
+
+
+def latest_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last landed version of every order, written as the current-order table."""
+    target = VersionedTable(spark, scratch_path(spark, "current-orders"))
+    target.commit(history_plans.latest_orders(spark, tables_dir), 0)
+    return target.read(
+        "seq bigint, batch_id bigint, id string, revenue bigint, revenue_counted boolean, event_time timestamp_ntz"
+    )
+
+
+def migrate_store_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored orders rewritten as typed JSON, committed as a new store version."""
+    target = VersionedTable(spark, scratch_path(spark, "migrated-store"))
+    target.commit(history_plans.migrate_store_values(spark, tables_dir), 0)
+    return target.read("key string, value string, converted boolean")
+
+
+def apply_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New saved totals from the landed deltas, saved as the store's totals keys."""
+    totals = materialize(history_plans.apply_deltas(spark, tables_dir), "new-totals")
+    saved = totals.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit(store.TOTAL_ORDERS_KEY).alias("key"), F.col("total_orders").cast("string").alias("value")),
+                F.struct(F.lit(store.TOTAL_REVENUE_KEY).alias("key"), F.col("total_revenue").cast("string").alias("value")),
+            )
+        ).alias("kv")
+    ).select("kv.key", "kv.value")
+    VersionedTable(spark, scratch_path(spark, "saved-totals")).commit(saved, 0)
+    return totals
