@@ -249,37 +249,51 @@ def running_totals(
     order_cols: Sequence[str],
     sum_cols: Sequence[str],
     *,
+    key_cols: Sequence[str] = (),
     prefix: str = "cum_",
     splits: KeySplits | None = None,
     landed: bool = False,
 ) -> DataFrame:
-    """Running sums of ``sum_cols`` over the global order of ``order_cols``.
-
-    The global order is cut into ranges at sampled boundaries; each range is
-    summed in its own window partition and shifted by the totals of all
-    earlier ranges (a table with one row per range, broadcast).
+    """Running sums of ``sum_cols`` in the order of ``order_cols``, per key (or over all rows).
+
+    Each key's sequence is cut into ranges at sampled boundaries when the key
+    is large (without keys, the whole sequence is one large key); every
+    range is summed in its own window partition and shifted by the totals of
+    the key's earlier ranges. Only split keys have more than one range, so
+    the table of shifts has one row per range of a split key and is
+    broadcast.
     """
-    order_cols, sum_cols = list(order_cols), list(sum_cols)
+    order_cols, sum_cols, key_cols = list(order_cols), list(sum_cols), list(key_cols)
     original_columns = df.columns
     if splits is None and not landed:
         df = materialize(df, "running-input")
     df, order_cols = sortable(df, order_cols)
-    keyed = df.withColumn("_all", F.lit(0))
+    if not key_cols:
+        df = df.withColumn("_all", F.lit(0))
+        keys = ["_all"]
+    else:
+        keys = key_cols
     if splits is None:
-        # About four ranges per core: enough to spread the work, few enough for a compact CASE.
+        # About four ranges per core for a large key: enough to spread the work, few enough for a compact CASE.
         share = 1.0 / (4 * default_parallelism(df.sparkSession))
-        splits = plan_key_splits(keyed, ["_all"], order_cols, target_share=share)
-    parted = keyed.withColumn(PART, part_column(splits))
-    w = Window.partitionBy(PART).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        splits = plan_key_splits(df, keys, order_cols, target_share=share)
+    parted = df.withColumn(PART, part_column(splits))
+    w = Window.partitionBy(*keys, PART).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = parted
     for c in sum_cols:
         out = out.withColumn(prefix + c, F.sum(c).over(w))
-    part_totals = parted.groupBy(PART).agg(*[F.sum(c).alias("_t_" + c) for c in sum_cols])
-    wp = Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    if not splits.bounds:
+        return out.select(*original_columns, *[prefix + c for c in sum_cols])
+    part_totals = (
+        parted.where(hot_key_column(splits))
+        .groupBy(*keys, PART)
+        .agg(*[F.sum(c).alias("_t_" + c) for c in sum_cols])
+    )
+    wp = Window.partitionBy(*keys).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = part_totals.select(
-        PART, *[F.coalesce(F.sum("_t_" + c).over(wp), F.lit(0)).alias("_o_" + c) for c in sum_cols]
+        *keys, PART, *[F.coalesce(F.sum("_t_" + c).over(wp), F.lit(0)).alias("_o_" + c) for c in sum_cols]
     )
-    joined = out.join(F.broadcast(offsets), on=PART, how="left")
+    joined = out.join(F.broadcast(offsets), on=[*keys, PART], how="left")
     return joined.select(
         *original_columns,
         *[(F.col(prefix + c) + F.coalesce(F.col("_o_" + c), F.lit(0))).alias(prefix + c) for c in sum_cols],

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordertally.operators.joins import broadcast_if_small
 from ordertally.operators.sequence import with_previous
 
 
@@ -112,8 +113,8 @@ def resume_from_commits(envelopes: DataFrame, commits: DataFrame, group_id: str)
     """Envelopes at or above their partition's restart point (0 where the group never committed).
 
     The restart table has one row per topic partition, a count fixed by the
-    topic's configuration, so it is broadcast.
+    topic's configuration; it is broadcast after its size is checked.
     """
     points = restart_points(commits, group_id)
-    joined = envelopes.join(F.broadcast(points), "partition", "left")
+    joined = envelopes.join(broadcast_if_small(points), "partition", "left")
     return joined.where(F.col("offset") >= F.coalesce(F.col("restart_offset"), F.lit(0))).drop("restart_offset")

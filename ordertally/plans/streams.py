@@ -26,7 +26,8 @@ from ordertally.sinks import text, topics
 from ordertally.sinks.store import VersionedTable
 from ordertally.sources import tables
 from ordertally.sources import topics as topic_sources
-from ordertally.streaming.jobs import BatchAnalytics, CallerJob, EnvelopeLanding, OrderRelay, ResultConsumer
+from ordertally.sinks.console import print_rows
+from ordertally.streaming.jobs import BatchAnalytics, BatchHeads, CallerJob, EnvelopeLanding, OrderRelay, ResultConsumer
 from ordertally.streaming.ledger import RevisionLedger
 from ordertally.streaming.runner import run_to_end
 
@@ -123,7 +124,7 @@ def batch_analytics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.summary()
 
 
-def result_consumer_job(spark: SparkSession, tables_dir: str, echo: bool = False) -> DataFrame:
+def result_consumer_job(spark: SparkSession, tables_dir: str, echo: bool = True) -> DataFrame:
     """Subscribe to the result topic from the earliest message and type every payload."""
     out = scratch_path(spark, "result-consumer")
     job = ResultConsumer(spark, out, echo=echo)
@@ -309,3 +310,18 @@ def apply_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("kv.key", "kv.value")
     VersionedTable(spark, scratch_path(spark, "saved-totals")).commit(saved, 0)
     return totals
+
+
+def head_per_batch(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The first ``n`` landed events of each batch, printed (from the executors) and returned."""
+    heads = materialize(history_plans.head_per_batch(spark, tables_dir, n), "batch-heads")
+    print_rows(heads.orderBy("batch_id", "position"))
+    return heads
+
+
+def stream_batch_heads(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Replay the order topic and print the first ``n`` messages of each one-second batch as it completes."""
+    out = scratch_path(spark, "batch-heads")
+    job = BatchHeads(spark, out, n)
+    _run(spark, _order_stream(spark, tables_dir), job, "batch-heads", out)
+    return job.heads()

@@ -8,9 +8,12 @@ order in one partition) and dense offsets after the partition's current end.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordertally.operators.joins import broadcast_if_small
+from ordertally.operators.sequence import running_totals
+
 from ordertally.sinks import files
 
 ENVELOPE_SCHEMA = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
@@ -25,20 +28,22 @@ def topic_envelopes(
     partitions: int,
     start_offsets: DataFrame | None = None,
 ) -> DataFrame:
-    """Envelopes of messages for one topic: partition by key hash, offsets in ``order`` per partition.
+    """Envelopes of messages for one topic: partition by key hash, dense offsets in ``order`` per partition.
 
-    Offsets continue from ``start_offsets`` (partition, end_offset) when given.
+    Offsets are running counts per topic partition (split into ranges when a
+    partition is large, see :func:`ordertally.operators.sequence.running_totals`)
+    and continue from ``start_offsets`` (partition, end_offset) when given.
     """
     keyed = messages.select(
         key.alias("key"),
         value.alias("value"),
         F.when(key.isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(key), F.lit(partitions))).cast("int").alias("partition"),
         *[o.alias(f"_o{i}") for i, o in enumerate(order)],
+        F.lit(1).cast("bigint").alias("_one"),
     )
-    w = Window.partitionBy("partition").orderBy(*[F.col(f"_o{i}") for i in range(len(order))])
-    numbered = keyed.withColumn("_n", F.row_number().over(w) - 1)
+    numbered = running_totals(keyed, [f"_o{i}" for i in range(len(order))], ["_one"], key_cols=["partition"])
     if start_offsets is not None:
-        numbered = numbered.join(F.broadcast(start_offsets), "partition", "left")
+        numbered = numbered.join(broadcast_if_small(start_offsets), "partition", "left")
         base = F.coalesce(F.col("end_offset"), F.lit(0))
     else:
         base = F.lit(0)
@@ -47,7 +52,7 @@ def topic_envelopes(
         "value",
         F.lit(topic).alias("topic"),
         "partition",
-        (base + F.col("_n")).cast("bigint").alias("offset"),
+        (base + F.col("cum__one") - 1).cast("bigint").alias("offset"),
         F.current_timestamp().alias("timestamp"),
     )
 

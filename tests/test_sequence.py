@@ -59,3 +59,32 @@ def test_skew_aware_join_equals_plain_join(spark):
     plain = sorted(tuple(r) for r in big.join(small, ["k"], "left").select("o", "w").collect())
     skewed = sorted(tuple(r) for r in skew_aware_join(big, small, ["k"], "left", keys=[("hot",)]).select("o", "w").collect())
     assert plain == skewed
+
+
+def test_keyed_running_totals_match_per_key_cumulative_sums(spark):
+    rng = random.Random(21)
+    rows = [("big" if rng.random() < 0.5 else f"p{rng.randrange(20)}", i, rng.randrange(1, 5)) for i in range(4000)]
+    df = spark.createDataFrame(rows, "p string, o bigint, x bigint")
+    splits = plan_key_splits(df, ["p"], ["o"], target_share=0.05)
+    assert ("big",) in splits.bounds
+    got = {r["o"]: r["cum_x"] for r in running_totals(df, ["o"], ["x"], key_cols=["p"], splits=splits).collect()}
+    totals = {}
+    for p, o, x in sorted(rows, key=lambda r: r[1]):
+        totals[p] = totals.get(p, 0) + x
+        assert got[o] == totals[p]
+
+
+def test_topic_offsets_are_dense_per_partition(spark):
+    from pyspark.sql import functions as F
+
+    from ordertally.sinks.topics import topic_envelopes
+
+    msgs = spark.createDataFrame([(f"k{i % 37}", i) for i in range(2000)], "k string, s bigint")
+    env = topic_envelopes(msgs, "t", F.col("k").cast("binary"), F.col("s").cast("string").cast("binary"), [F.col("s")], 4)
+    by_partition = {}
+    for r in env.collect():
+        by_partition.setdefault(r["partition"], []).append((r["offset"], int(bytes(r["value"]).decode())))
+    for rows in by_partition.values():
+        rows.sort()
+        assert [o for o, _ in rows] == list(range(len(rows)))
+        assert [s for _, s in rows] == sorted(s for _, s in rows)
