@@ -44,7 +44,7 @@ from ordertally.operators.messages import (
 )
 from ordertally.session import materialize
 from ordertally.sinks import files, topics
-from ordertally.sinks.store import VersionedTable
+from ordertally.sinks.store import BucketedTable
 
 STATE_SCHEMA = (
     "id string, revenue bigint, revenue_counted boolean, event_time timestamp_ntz, "
@@ -81,10 +81,11 @@ class RevisionLedger:
         initial_entries: DataFrame | None = None,
         seed_totals: DataFrame | None = None,
         result_partitions: int = 4,
+        state_buckets: int = 64,
     ):
         self.spark = spark
         self.out = out_dir.rstrip("/")
-        self.state = VersionedTable(spark, f"{self.out}/current_orders")
+        self.state = BucketedTable(spark, f"{self.out}/current_orders", "id", state_buckets)
         self.initial_entries = initial_entries
         self.seed_totals = seed_totals
         self.result_partitions = result_partitions
@@ -121,7 +122,6 @@ class RevisionLedger:
             return
         latest = self.state.latest()
         orders0, revenue0 = int(latest["total_orders"]), int(latest["total_revenue"])
-        state = self.state.read(STATE_SCHEMA)
 
         decoded = land_decoded(batch.distinct())
         decoded.where(F.col("reject_reason").isNotNull()).select(
@@ -129,6 +129,9 @@ class RevisionLedger:
         ).write.mode("overwrite").parquet(self._out("quarantine", batch_id))
 
         msgs = with_arrival_order(accepted(decoded))
+        # Only the state buckets of this batch's ids are read and rewritten.
+        touched = sorted(r[0] for r in msgs.select(self.state.bucket_of(F.col("id"))).distinct().collect())
+        state = self.state.read(STATE_SCHEMA, touched)
         applied = state.where(F.col("_arrival_us").isNotNull()).select(
             "id", F.col("_arrival_us").alias("_s_us"), F.col("partition").alias("_s_p"), F.col("offset").alias("_s_o")
         )
@@ -159,9 +162,9 @@ class RevisionLedger:
 
         self._publish_totals(per_second, batch_id)
 
-        touched = latest_messages(fresh).select(*STATE_COLUMNS)
-        merged = state.join(touched.select("id"), "id", "left_anti").unionByName(touched)
-        self.state.commit(merged, batch_id, {"total_orders": orders1, "total_revenue": revenue1})
+        newest = latest_messages(fresh).select(*STATE_COLUMNS)
+        merged = state.join(newest.select("id"), "id", "left_anti").unionByName(newest)
+        self.state.commit(merged, batch_id, {"total_orders": orders1, "total_revenue": revenue1}, touched=touched)
 
     def _publish_totals(self, per_second: DataFrame, batch_id: int) -> None:
         """One totals message per arrival second of the batch, on the result topic."""
