@@ -34,16 +34,19 @@ def with_arrival_order(decoded: DataFrame) -> DataFrame:
 def land_decoded(envelopes: DataFrame) -> DataFrame:
     """Decode every envelope once and store the typed rows (with reject reasons) in the working folder.
 
-    Filters on the stored table read typed columns with pushdown; on the
-    unstored plan the optimizer would inline the JSON decoding into every
-    filter condition and decode each payload several times.
+    Copies of an envelope are exact, so they decode to identical rows; the
+    copies are removed after decoding, which shuffles the compact typed rows
+    instead of the raw payloads (raw bytes are kept for rejected rows only,
+    for the quarantine). Filters on the stored table read typed columns with
+    pushdown; on the unstored plan the optimizer would inline the JSON
+    decoding into every filter condition and decode each payload several times.
     """
     decoded = decode_envelopes(envelopes).select(
         "partition", "offset", "arrival", "id", "revenue", "revenue_counted", "event_time", "reject_reason",
         F.when(F.col("reject_reason").isNotNull(), F.col("key")).alias("raw_key"),
         F.when(F.col("reject_reason").isNotNull(), F.col("value")).alias("raw_value"),
     )
-    return materialize(decoded, "decoded-messages")
+    return materialize(decoded.distinct(), "decoded-messages")
 
 
 def land_accepted_messages(envelopes: DataFrame) -> DataFrame:

@@ -24,8 +24,8 @@ def _envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted messages, decoded once and landed in the working folder."""
-    return messages.land_accepted_messages(_envelopes(spark, tables_dir))
+    """Accepted messages, decoded once, copies removed, and landed in the working folder."""
+    return messages.land_accepted_messages(tables.read_table(spark, tables_dir, "order_messages"))
 
 
 def _totals_store(spark: SparkSession, tables_dir: str) -> DataFrame:

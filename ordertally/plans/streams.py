@@ -263,7 +263,7 @@ def decode_orders(spark: SparkSession, tables_dir: str, strict: bool = False) ->
 
     With ``strict=True`` the first rejected envelope raises instead.
     """
-    decoded = land_decoded(tables.order_messages(spark, tables_dir))
+    decoded = land_decoded(tables.read_table(spark, tables_dir, "order_messages"))
     if strict:
         decode.raise_on_reject(decoded)
     decoded.where(F.col("reject_reason").isNotNull()).select(

@@ -123,7 +123,7 @@ class RevisionLedger:
         latest = self.state.latest()
         orders0, revenue0 = int(latest["total_orders"]), int(latest["total_revenue"])
 
-        decoded = land_decoded(batch.distinct())
+        decoded = land_decoded(batch)
         decoded.where(F.col("reject_reason").isNotNull()).select(
             "partition", "offset", "arrival", "raw_key", "raw_value", "reject_reason"
         ).write.mode("overwrite").parquet(self._out("quarantine", batch_id))
