@@ -6,19 +6,23 @@ which may hold a large share of all messages, into a single task. These
 operators split hot keys first:
 
 1. A bounded uniform sample (``ORDER BY rand() LIMIT n``, a top-k that keeps at
-   most ``n`` rows per task) finds keys whose share of rows exceeds the fair
-   share of one task, and cuts each of them into contiguous ranges of its order
-   columns at sampled boundaries.
-2. Rows get a ``part`` number (0 for ordinary keys) with a binary search over
-   those boundaries written as a nested CASE, so the window partitions by
-   (key, part) and no part is larger than a fair task.
+   most ``n`` rows per task) finds keys whose share of rows exceeds a quarter
+   of one task's fair share ("hot" keys).
+2. Each hot key's first order column (an integer: an offset, a sequence
+   number or epoch microseconds) is cut into equal-width ranges over the span
+   the sample saw, twice as many as its share asks for, so bursts still leave
+   parts small. A table with one row per hot key (lower end, width, number of
+   ranges), bounded by the sample size, is broadcast; a row's ``part`` is
+   plain arithmetic on its order value (0 for all other keys). The window then
+   partitions by (key, part). Ranges are contiguous in the key's order, so
+   order within a key is kept.
 3. The first row of every later part of a hot key needs the last row of the
    previous part. Those carries form a table with one row per part of a hot
-   key; its size is bounded by the number of boundaries (itself bounded by the
-   sample size), so it is broadcast.
+   key, so it is broadcast too.
 
-Order columns must be integer or string typed; timestamps should be passed as
-epoch microseconds. Order columns must give a total order within a key.
+Order columns must be integer or string typed (timestamps and dates are
+turned into epoch integers first), the first one an integer. Together they
+must give a total order within a key.
 
 When no splits are given, the input is first written to the shared working
 folder (:func:`ordertally.session.materialize`), because it is read three
@@ -38,9 +42,10 @@ from pyspark.sql import types as T
 from ordertally.session import default_parallelism, materialize
 
 SAMPLE_ROWS = 50_000
-MIN_SAMPLES_PER_PART = 20
-MAX_PARTS = 256
+# Most ranges one hot key is cut into; each costs one carry row.
+MAX_PARTS_PER_KEY = 100_000
 PART = "_part"
+HOT = "_hot"
 
 
 def sortable(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -71,15 +76,15 @@ def sortable(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, list[str]]:
 
 @dataclass
 class KeySplits:
-    """Boundaries that cut hot keys into contiguous order ranges."""
+    """Equal-width ranges of the first order column for each hot key: (lower end, width, ranges)."""
 
     key_cols: list[str]
     order_cols: list[str]
-    bounds: dict[tuple, list[tuple]] = field(default_factory=dict)
+    ranges: dict[tuple, tuple[int, int, int]] = field(default_factory=dict)
 
     @property
     def parts(self) -> int:
-        return sum(len(b) + 1 for b in self.bounds.values())
+        return sum(n for _, _, n in self.ranges.values())
 
 
 def plan_key_splits(
@@ -91,7 +96,7 @@ def plan_key_splits(
     sample_rows: int = SAMPLE_ROWS,
     seed: int = 17,
 ) -> KeySplits:
-    """Sample the data and choose split boundaries for keys above ``target_share`` of rows.
+    """Sample the data and choose ranges for keys above ``target_share`` of rows.
 
     ``target_share`` defaults to a quarter of one task's fair share of rows,
     1 / (4 * default parallelism). The sample is collected to the driver and
@@ -101,82 +106,56 @@ def plan_key_splits(
     spark = df.sparkSession
     if target_share is None:
         target_share = 1.0 / (4 * default_parallelism(spark))
+    splits = KeySplits(key_cols, order_cols)
+    if not isinstance(df.schema[order_cols[0]].dataType, T.IntegralType):
+        return splits
     sample = (
-        df.select(*key_cols, *order_cols)
+        df.select(*key_cols, order_cols[0])
+        .where(F.col(order_cols[0]).isNotNull())
         .orderBy(F.rand(seed))
         .limit(sample_rows)
         .collect()
     )
-    splits = KeySplits(key_cols, order_cols)
     if not sample:
         return splits
     n = len(sample)
-    by_key: dict[tuple, list[tuple]] = {}
+    by_key: dict[tuple, list[int]] = {}
     nk = len(key_cols)
     for row in sample:
-        by_key.setdefault(tuple(row[:nk]), []).append(tuple(row[nk:]))
-    budget = MAX_PARTS
-    for key, orders in sorted(by_key.items(), key=lambda kv: -len(kv[1])):
-        share = len(orders) / n
-        if share <= target_share or budget <= 1:
-            break
-        want = min(math.ceil(share / target_share), len(orders) // MIN_SAMPLES_PER_PART, budget)
-        if want < 2 or any(v is None for v in key):
+        by_key.setdefault(tuple(row[:nk]), []).append(int(row[nk]))
+    for key, values in by_key.items():
+        share = len(values) / n
+        if share <= target_share or any(v is None for v in key):
             continue
-        orders.sort()
-        cuts = sorted({orders[(i * len(orders)) // want] for i in range(1, want)})
-        if cuts:
-            splits.bounds[key] = cuts
-            budget -= len(cuts) + 1
+        want = min(2 * math.ceil(share / target_share), MAX_PARTS_PER_KEY)
+        lo, hi = min(values), max(values)
+        if want < 2 or hi <= lo:
+            continue
+        width = max(1, math.ceil((hi - lo + 1) / want))
+        splits.ranges[key] = (lo, width, math.ceil((hi - lo + 1) / width))
     return splits
 
 
-def _ge(cols: list[Column], bound: tuple) -> Column:
-    """Lexicographic cols >= bound."""
-    expr = cols[-1] >= F.lit(bound[-1])
-    for c, b in zip(reversed(cols[:-1]), reversed(bound[:-1])):
-        expr = (c > F.lit(b)) | ((c == F.lit(b)) & expr)
-    return expr
-
-
-def _search(cols: list[Column], bounds: list[tuple], lo: int, hi: int) -> Column:
-    """Number of bounds <= cols, for results in [lo, hi]; a balanced CASE tree."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(_ge(cols, bounds[mid]), _search(cols, bounds, mid + 1, hi)).otherwise(
-        _search(cols, bounds, lo, mid)
+def with_parts(df: DataFrame, splits: KeySplits) -> DataFrame:
+    """Add ``_part`` (0 unless the key is hot) and ``_hot`` by a broadcast join with the range table."""
+    if not splits.ranges:
+        return df.withColumn(PART, F.lit(0)).withColumn(HOT, F.lit(False))
+    spark = df.sparkSession
+    key_fields = [df.schema[c] for c in splits.key_cols]
+    schema = T.StructType(
+        [T.StructField(f.name, f.dataType, True) for f in key_fields]
+        + [T.StructField(n, T.LongType(), False) for n in ("_lo", "_width", "_n")]
+    )
+    table = spark.createDataFrame([(*k, lo, w, n) for k, (lo, w, n) in splits.ranges.items()], schema)
+    joined = df.join(F.broadcast(table), on=splits.key_cols, how="left")
+    v = F.col(splits.order_cols[0])
+    raw = F.floor((v - F.col("_lo")) / F.col("_width"))
+    clamped = F.least(F.greatest(raw, F.lit(0)), F.col("_n") - 1)
+    return (
+        joined.withColumn(PART, F.when(F.col("_lo").isNull(), F.lit(0)).otherwise(clamped).cast("int"))
+        .withColumn(HOT, F.col("_lo").isNotNull())
+        .drop("_lo", "_width", "_n")
     )
-
-
-def part_column(splits: KeySplits) -> Column:
-    """Part number of each row: 0 for keys that are not split."""
-    if not splits.bounds:
-        return F.lit(0)
-    keys = [F.col(c) for c in splits.key_cols]
-    orders = [F.col(c) for c in splits.order_cols]
-    expr = None
-    for key, bounds in splits.bounds.items():
-        match = None
-        for c, v in zip(keys, key):
-            m = c == F.lit(v)
-            match = m if match is None else (match & m)
-        branch = _search(orders, bounds, 0, len(bounds))
-        expr = F.when(match, branch) if expr is None else expr.when(match, branch)
-    return expr.otherwise(F.lit(0))
-
-
-def hot_key_column(splits: KeySplits) -> Column:
-    if not splits.bounds:
-        return F.lit(False)
-    expr = F.lit(False)
-    for key in splits.bounds:
-        match = None
-        for c, v in zip(splits.key_cols, key):
-            m = F.col(c) == F.lit(v)
-            match = m if match is None else (match & m)
-        expr = expr | match
-    return expr
 
 
 def with_previous(
@@ -203,19 +182,19 @@ def with_previous(
     df, order_cols = sortable(df, order_cols)
     if splits is None:
         splits = plan_key_splits(df, key_cols, order_cols)
-    parted = df.withColumn(PART, part_column(splits))
+    parted = with_parts(df, splits)
     w = Window.partitionBy(*key_cols, PART).orderBy(*order_cols)
     out = parted
     for v in value_cols:
         out = out.withColumn(prefix + v, F.lag(v).over(w))
     out = out.withColumn("_first_in_part", F.row_number().over(w) == 1)
-    if not splits.bounds:
+    if not splits.ranges:
         return out.withColumn(has_previous, ~F.col("_first_in_part")).select(
             *original_columns, *[prefix + v for v in value_cols], has_previous
         )
 
     # Last row of every part of a hot key; bounded by the number of boundaries.
-    hot = parted.where(hot_key_column(splits))
+    hot = parted.where(F.col(HOT))
     lasts = hot.groupBy(*key_cols, PART).agg(
         F.max(
             F.struct(
@@ -274,18 +253,18 @@ def running_totals(
     else:
         keys = key_cols
     if splits is None:
-        # About four ranges per core for a large key: enough to spread the work, few enough for a compact CASE.
+        # About four ranges per core for a large key.
         share = 1.0 / (4 * default_parallelism(df.sparkSession))
         splits = plan_key_splits(df, keys, order_cols, target_share=share)
-    parted = df.withColumn(PART, part_column(splits))
+    parted = with_parts(df, splits)
     w = Window.partitionBy(*keys, PART).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = parted
     for c in sum_cols:
         out = out.withColumn(prefix + c, F.sum(c).over(w))
-    if not splits.bounds:
+    if not splits.ranges:
         return out.select(*original_columns, *[prefix + c for c in sum_cols])
     part_totals = (
-        parted.where(hot_key_column(splits))
+        parted.where(F.col(HOT))
         .groupBy(*keys, PART)
         .agg(*[F.sum(c).alias("_t_" + c) for c in sum_cols])
     )

@@ -22,7 +22,7 @@ def test_with_previous_matches_brute_force_when_hot_keys_split(spark):
     rows = made_up_rows()
     df = spark.createDataFrame(rows, "k string, t bigint, o bigint, v bigint")
     splits = plan_key_splits(df, ["k"], ["t", "o"], target_share=0.02)
-    assert ("hot",) in splits.bounds and len(splits.bounds[("hot",)]) >= 3
+    assert ("hot",) in splits.ranges and splits.ranges[("hot",)][2] >= 3
     got = {r["o"]: (r["prev_v"], r["has_previous"]) for r in with_previous(df, ["k"], ["t", "o"], ["v"], splits=splits).collect()}
 
     pdf = pd.DataFrame(rows, columns=["k", "t", "o", "v"]).sort_values(["k", "t", "o"])
@@ -66,7 +66,7 @@ def test_keyed_running_totals_match_per_key_cumulative_sums(spark):
     rows = [("big" if rng.random() < 0.5 else f"p{rng.randrange(20)}", i, rng.randrange(1, 5)) for i in range(4000)]
     df = spark.createDataFrame(rows, "p string, o bigint, x bigint")
     splits = plan_key_splits(df, ["p"], ["o"], target_share=0.05)
-    assert ("big",) in splits.bounds
+    assert ("big",) in splits.ranges
     got = {r["o"]: r["cum_x"] for r in running_totals(df, ["o"], ["x"], key_cols=["p"], splits=splits).collect()}
     totals = {}
     for p, o, x in sorted(rows, key=lambda r: r[1]):
