@@ -186,3 +186,8 @@ def history_store_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.upsert_orders(tables.store_snapshot(spark, tables_dir), _history_with_copies(spark, tables_dir))
+
+
+def non_record_store_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store keys (other than the saved totals) whose value is not an order record."""
+    return store.non_record_keys(tables.store_snapshot(spark, tables_dir))

@@ -264,3 +264,11 @@ def backfill_then_follow(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max_by("revenue", "_src").alias("revenue"), F.max_by("revenue_counted", "_src").alias("revenue_counted")
     )
     return ledger.totals_of(current)
+
+
+def quarantine_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected order envelopes with their raw key and value and the reason, for producers to fix."""
+    decoded = messages.land_decoded(tables.read_table(spark, tables_dir, "order_messages"))
+    return decoded.where(F.col("reject_reason").isNotNull()).select(
+        "partition", "offset", "arrival", F.col("raw_key").alias("key"), F.col("raw_value").alias("value"), "reject_reason"
+    )

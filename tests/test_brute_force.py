@@ -327,3 +327,20 @@ def test_approximate_queries_within_bounds(spark, tables_dir):
     for q in (0.5, 0.9, 0.99):
         ranks = [k + 1 for k, v in enumerate(values) if v == got[q]]
         assert any(abs(r - q * n) <= 0.01 * n for r in ranks), (q, got[q])
+
+
+def test_quarantine_and_non_record_keys(spark, tables_dir):
+    env = table(tables_dir, "order_messages").drop_duplicates(["topic", "partition", "offset"])
+    decoded = {(r["partition"], r["offset"]): r["reject_reason"] for r in messages.decode_orders(spark, tables_dir).collect()}
+    quarantined = {(r["partition"], r["offset"]): (r["reject_reason"], None if r["value"] is None else bytes(r["value"]))
+                   for r in messages.quarantine_messages(spark, tables_dir).collect()}
+    expected = {}
+    for p, o, v in env[["partition", "offset", "value"]].itertuples(index=False):
+        if decoded[(p, o)] is not None:
+            expected[(p, o)] = (decoded[(p, o)], None if v is None else bytes(v))
+    assert quarantined == expected
+
+    records = set(store_entries(tables_dir))
+    keys = set(table(tables_dir, "store_snapshot")["key"]) - {"abs_totals:orders", "abs_totals:revenue"}
+    got = {r["key"] for r in history.non_record_store_keys(spark, tables_dir).collect()}
+    assert got == keys - records
