@@ -14,7 +14,7 @@ from ordertally.operators.decode import accepted, decode_envelopes
 from ordertally.operators.joins import skew_aware_join
 from ordertally.operators.ledger import change_deltas, totals_of
 from ordertally.operators.sequence import KeySplits, plan_key_splits, with_previous
-from ordertally.session import materialize
+from ordertally.session import default_parallelism, materialize
 
 ARRIVAL_ORDER = ["_arrival_us", "partition", "offset"]
 
@@ -41,6 +41,10 @@ def land_decoded(envelopes: DataFrame) -> DataFrame:
     pushdown; on the unstored plan the optimizer would inline the JSON
     decoding into every filter condition and decode each payload several times.
     """
+    cores = default_parallelism(envelopes.sparkSession)
+    if envelopes.rdd.getNumPartitions() < cores:
+        # Too few input splits to keep every core decoding (small or unsplittable files).
+        envelopes = envelopes.repartition(cores)
     decoded = decode_envelopes(envelopes).select(
         "partition", "offset", "arrival", "id", "revenue", "revenue_counted", "event_time", "reject_reason",
         F.when(F.col("reject_reason").isNotNull(), F.col("key")).alias("raw_key"),
