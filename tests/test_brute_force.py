@@ -344,3 +344,41 @@ def test_quarantine_and_non_record_keys(spark, tables_dir):
     keys = set(table(tables_dir, "store_snapshot")["key"]) - {"abs_totals:orders", "abs_totals:revenue"}
     got = {r["key"] for r in history.non_record_store_keys(spark, tables_dir).collect()}
     assert got == keys - records
+
+
+def test_payload_formats(spark, tables_dir):
+    from ordertally.plans import streams
+
+    # Migrated store values: typed JSON for records, other values unchanged.
+    store = dict(table(tables_dir, "store_snapshot")[["key", "value"]].itertuples(index=False))
+    entries = store_entries(tables_dir)
+    expected = {}
+    for k, v in store.items():
+        e = entries.get(k)
+        if e is None:
+            expected[k] = (v, False)
+        else:
+            ts = e["stored_time"].strftime("%Y-%m-%d %H:%M:%S") if e["stored_time"] else None
+            expected[k] = (json.dumps({"id": e["id"], "revenue": e["revenue"], "revenue_counted": e["revenue_counted"], "timestamp": ts}), True)
+    got = {r["key"]: (r["value"], r["converted"]) for r in history.migrate_store_values(spark, tables_dir).collect()}
+    assert got == expected
+
+    msgs = decoded_messages(tables_dir)
+    # Batch revenue messages per arrival second and flag.
+    sums = defaultdict(int)
+    for arrival, _, _, _, rev, flag, _ in msgs:
+        sums[(arrival.replace(microsecond=0), flag)] += rev
+    expected = {k: json.dumps({"batch_start": k[0].strftime("%Y-%m-%d %H:%M:%S"), "revenue_counted": k[1], "revenue": v})
+                for k, v in sums.items()}
+    got = {(r["batch_start"].replace(tzinfo=None), r["revenue_counted"]): r["payload"] for r in messages.publish_batch_revenue(spark, tables_dir).collect()}
+    assert got == expected
+
+    # Routed orders and relay ids.
+    def wire(i, rev, flag, t):
+        return json.dumps({"id": i, "revenue": str(rev), "revenue_counted": "True" if flag else "False",
+                           "timestamp": t.strftime("%Y-%m-%d %H:%M:%S") if t else None})
+    routed = sorted((p, o, i.encode(), wire(i, rev, flag, t)) for _, p, o, i, rev, flag, t in msgs if flag)
+    got = sorted((r["partition"], r["offset"], bytes(r["key"]), r["payload"]) for r in messages.route_counted(spark, tables_dir).collect())
+    assert got == routed
+    relay = sorted((p, o, json.dumps(i)) for _, p, o, i, *_ in msgs)
+    assert sorted(tuple(r) for r in streams.order_relay_job(spark, tables_dir).select("partition", "offset", "payload").collect()) == relay
