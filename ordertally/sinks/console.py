@@ -24,7 +24,7 @@ def print_rows(df: DataFrame) -> None:
     df.foreachPartition(print_partition)
 
 
-def preview_stream(stream: DataFrame, num_rows: int = 20, checkpoint: str | None = None):
+def preview(stream: DataFrame, num_rows: int = 20, checkpoint: str | None = None):
     """Start a console sink that shows up to ``num_rows`` rows of every micro-batch."""
     writer = stream.writeStream.format("console").option("numRows", num_rows).option("truncate", "false")
     if checkpoint:

@@ -108,3 +108,13 @@ def read_topic(spark, location: str, topic: str | None = None) -> DataFrame:
     """A Parquet topic folder as a table of envelopes."""
     df = spark.read.schema(ENVELOPE_SCHEMA).parquet(location)
     return df if topic is None else df.where(F.col("topic") == topic)
+
+
+def publish_ids(messages: DataFrame, location: str, topic: str = "order-results", kafka_options: dict | None = None) -> None:
+    """Publish every message's order id as a JSON string (quotes included), duplicates kept, in arrival order."""
+    from ordertally.functions.wire import json_quote
+
+    publish(
+        messages, location, topic, F.lit(None).cast("binary"), json_quote(F.col("id")),
+        [F.col("_arrival_us"), F.col("partition"), F.col("offset")], 1, kafka_options,
+    )
