@@ -5,9 +5,10 @@ per-order window (previous version of each order id) therefore puts a hot id,
 which may hold a large share of all messages, into a single task. These
 operators split hot keys first:
 
-1. A bounded uniform sample (``ORDER BY rand() LIMIT n``, a top-k that keeps at
-   most ``n`` rows per task) finds keys whose share of rows exceeds a quarter
-   of one task's fair share ("hot" keys).
+1. A uniform Bernoulli sample of about ``n`` rows (the fraction comes from a
+   row count, which stored Parquet inputs answer cheaply; the collect is
+   capped at ``2n``) finds keys whose share of rows exceeds a quarter of one
+   task's fair share ("hot" keys).
 2. Each hot key's first order column (an integer: an offset, a sequence
    number or epoch microseconds) is cut into equal-width ranges over the span
    the sample saw, twice as many as its share asks for, so bursts still leave
@@ -109,13 +110,15 @@ def plan_key_splits(
     splits = KeySplits(key_cols, order_cols)
     if not isinstance(df.schema[order_cols[0]].dataType, T.IntegralType):
         return splits
-    sample = (
-        df.select(*key_cols, order_cols[0])
-        .where(F.col(order_cols[0]).isNotNull())
-        .orderBy(F.rand(seed))
-        .limit(sample_rows)
-        .collect()
-    )
+    rows = df.select(*key_cols, order_cols[0]).where(F.col(order_cols[0]).isNotNull())
+    total = rows.count()
+    if total == 0:
+        return splits
+    # A Bernoulli sample of about sample_rows rows: every task keeps its own
+    # share, so no task ever receives more than the sample; the limit is a
+    # hard cap on what reaches the driver.
+    fraction = min(1.0, sample_rows / total)
+    sample = rows.sample(withReplacement=False, fraction=fraction, seed=seed).limit(2 * sample_rows).collect()
     if not sample:
         return splits
     n = len(sample)
