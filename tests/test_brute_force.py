@@ -382,3 +382,34 @@ def test_payload_formats(spark, tables_dir):
     assert got == routed
     relay = sorted((p, o, json.dumps(i)) for _, p, o, i, *_ in msgs)
     assert sorted(tuple(r) for r in streams.order_relay_job(spark, tables_dir).select("partition", "offset", "payload").collect()) == relay
+
+
+def test_history_against_store(spark, tables_dir):
+    hist = table(tables_dir, "order_history").drop_duplicates()
+    latest = {}
+    for r in hist.sort_values("seq").itertuples(index=False):
+        flag = None if pd.isna(r.revenue_counted) else bool(r.revenue_counted)
+        ts = None if pd.isna(r.event_time) else r.event_time.to_pydatetime()
+        latest[r.id] = (int(r.revenue), flag, ts)
+    stored = {e["id"]: e for e in store_entries(tables_dir).values() if e["writer"] == "totals"}
+
+    drift = []
+    for i, (rev, flag, _) in latest.items():
+        e = stored.get(i)
+        if e is None:
+            drift.append((i, "missing", rev, flag, None, None))
+        elif (e["revenue"], e["revenue_counted"]) != (rev, flag):
+            drift.append((i, "different", rev, flag, e["revenue"], e["revenue_counted"]))
+    cols = ["id", "status", "history_revenue", "history_counted", "store_revenue", "store_counted"]
+    assert collect(history.history_store_drift(spark, tables_dir), cols) == sorted(drift, key=repr)
+
+    merged = [(i, rev, flag, ts, "batch") for i, (rev, flag, ts) in latest.items()]
+    merged += [(i, e["revenue"], e["revenue_counted"], e["stored_time"], "store") for i, e in stored.items() if i not in latest]
+    cols = ["id", "revenue", "revenue_counted", "event_time", "source"]
+    assert collect(history.upsert_orders(spark, tables_dir), cols) == sorted(merged, key=repr)
+
+    def wire(i, rev, flag, ts):
+        return json.dumps({"id": i, "revenue": str(rev), "revenue_counted": None if flag is None else ("True" if flag else "False"),
+                           "timestamp": ts.strftime("%Y-%m-%d %H:%M:%S") if ts else None})
+    entries = sorted(((i, wire(i, *v)) for i, v in latest.items()), key=repr)
+    assert collect(history.store_entries(spark, tables_dir), ["key", "value"]) == entries
