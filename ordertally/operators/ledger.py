@@ -129,18 +129,20 @@ def totals_history(
     changes: DataFrame,
     batch_col: str = "batch_id",
     start: DataFrame | tuple[int, int] | None = None,
+    with_ordinal: bool = False,
 ) -> DataFrame:
     """Both totals as they stood after each batch: running sums of per-batch deltas.
 
     Deltas are first summed per batch (one row per batch), then accumulated in
     batch order by :func:`running_totals`, which splits the batch sequence into
     balanced ranges instead of one global window. ``start`` holds the totals
-    before the first batch (a one-row DataFrame or a pair).
+    before the first batch (a one-row DataFrame or a pair). ``with_ordinal``
+    adds ``ordinal``, the 1-based position of each batch in batch order.
     """
     per_batch = changes.groupBy(batch_col).agg(
-        F.sum("orders_delta").alias("o"), F.sum("revenue_delta").alias("r")
+        F.sum("orders_delta").alias("o"), F.sum("revenue_delta").alias("r"), F.lit(1).cast("bigint").alias("n")
     )
-    cum = running_totals(per_batch, [batch_col], ["o", "r"])
+    cum = running_totals(per_batch, [batch_col], ["o", "r", "n"])
     so, sr = 0, 0
     if isinstance(start, DataFrame):
         row = start.first()
@@ -151,4 +153,5 @@ def totals_history(
         batch_col,
         (F.col("cum_o") + F.lit(so)).cast("bigint").alias("total_orders"),
         (F.col("cum_r") + F.lit(sr)).cast("bigint").alias("total_revenue"),
+        *([F.col("cum_n").alias("ordinal")] if with_ordinal else []),
     )

@@ -151,7 +151,7 @@ class RevisionLedger:
         changes.write.mode("overwrite").parquet(self._out("changes", batch_id))
         changes = self.spark.read.parquet(self._out("changes", batch_id))
 
-        per_second = totals_history(changes, "batch_start", start=(orders0, revenue0))
+        per_second = totals_history(changes, "batch_start", start=(orders0, revenue0), with_ordinal=True)
         per_second.write.mode("overwrite").parquet(self._out("batch_totals", batch_id))
         per_second = self.spark.read.parquet(self._out("batch_totals", batch_id))
 
@@ -167,17 +167,19 @@ class RevisionLedger:
         self.state.commit(merged, batch_id, {"total_orders": orders1, "total_revenue": revenue1}, touched=touched)
 
     def _publish_totals(self, per_second: DataFrame, batch_id: int) -> None:
-        """One totals message per arrival second of the batch, on the result topic."""
-        payload = wire.totals_payload(F.col("total_orders"), F.col("total_revenue"))
-        envelopes = topics.topic_envelopes(
-            per_second,
-            RESULT_TOPIC,
-            F.lit(None).cast("binary"),
-            payload.cast("binary"),
-            [F.col("batch_start")],
-            1,
-        ).withColumn("offset", F.col("offset") + F.lit(batch_id) * F.lit(1 << 32))
-        envelopes.write.mode("overwrite").parquet(self._out("result_topic", batch_id))
+        """One totals message per arrival second of the batch, on the result topic (one partition).
+
+        Offsets follow the seconds' order, from the ordinal the running totals
+        already computed, after the offsets of earlier micro-batches.
+        """
+        per_second.select(
+            F.lit(None).cast("binary").alias("key"),
+            wire.totals_payload(F.col("total_orders"), F.col("total_revenue")).cast("binary").alias("value"),
+            F.lit(RESULT_TOPIC).alias("topic"),
+            F.lit(0).alias("partition"),
+            (F.lit(batch_id) * F.lit(1 << 32) + F.col("ordinal") - 1).cast("bigint").alias("offset"),
+            F.current_timestamp().alias("timestamp"),
+        ).write.mode("overwrite").parquet(self._out("result_topic", batch_id))
 
     # -- results ---------------------------------------------------------------
     def committed_batches(self) -> list[int]:

@@ -70,6 +70,13 @@ def test_ledger_skips_copies_delivered_in_a_later_batch(spark, topic_tables, scr
     raw = tables.read_table(spark, topic_tables, "order_messages")
     job.process(raw, 0)
     totals_once = job.totals().first()
+    # One totals message per arrival second, offsets dense in second order, payload equal to the totals.
+    import json
+
+    per_second = sorted((r["batch_start"], r["total_orders"], r["total_revenue"]) for r in job.batch_totals().collect())
+    messages = sorted((r["offset"], json.loads(bytes(r["value"]).decode())) for r in job.result_topic().collect())
+    assert [o for o, _ in messages] == list(range(len(per_second)))
+    assert [(m["total_orders"], m["total_revenue"]) for _, m in messages] == [(o, r) for _, o, r in per_second]
     # The same envelopes again under a new batch id (a producer-side redelivery of a whole range).
     job.process(raw, 1)
     assert job.totals().first() == totals_once
