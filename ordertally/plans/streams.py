@@ -15,9 +15,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertally.functions import wire
 from ordertally.functions.timecols import format_utc_second
-from ordertally.operators import decode, encode, ledger, store
+from ordertally.operators import decode, ledger, store
 from ordertally.operators.messages import land_decoded
 from ordertally.plans import history as history_plans
 from ordertally.plans import messages as message_plans
