@@ -48,3 +48,29 @@ def test_published_orders_decode_back(spark, scratch):
     run_to_end(read_results(spark, results), lambda df, _: typed.extend(df.collect()), os.path.join(scratch, "ck"))
     assert len(typed) == 500 and {r["kind"] for r in typed} == {"id"}
     assert sorted(r["id"] for r in typed) == sorted(r["id"] for r in orders.collect())
+
+
+def test_live_start_is_recorded_once_and_kept_across_restarts(spark, scratch):
+    import datetime as dt
+
+    from ordertally.sources.topics import live_start
+
+    checkpoint = os.path.join(scratch, "live-checkpoint")
+    first = live_start(spark, checkpoint, dt.datetime(2026, 3, 10, tzinfo=dt.timezone.utc))
+    again = live_start(spark, checkpoint, dt.datetime(2026, 3, 20, tzinfo=dt.timezone.utc))
+    assert first == again == int(dt.datetime(2026, 3, 10, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+
+
+def test_live_stream_skips_the_backlog(spark, small_tables, scratch):
+    import datetime as dt
+
+    from ordertally.sources import tables
+    from ordertally.sources.topics import read_live
+
+    start = dt.datetime(2026, 3, 15, tzinfo=dt.timezone.utc)
+    checkpoint = os.path.join(scratch, "live")
+    seen = []
+    stream = read_live(spark, small_tables, checkpoint, "order_messages.parquet", start=start)
+    run_to_end(stream, lambda df, _: seen.extend((r["partition"], r["offset"]) for r in df.select("partition", "offset").collect()), checkpoint)
+    expected = tables.read_table(spark, small_tables, "order_messages").where(F.col("timestamp") > F.lit(start))
+    assert sorted(seen) == sorted((r["partition"], r["offset"]) for r in expected.select("partition", "offset").collect())
