@@ -153,12 +153,8 @@ def probe_existing(messages: DataFrame, store: DataFrame) -> DataFrame:
 
 
 def stream_totals_of(messages: DataFrame) -> DataFrame:
-    """Totals of the ids' last messages: a two-phase aggregation, skew-safe."""
-    order = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
-    latest = messages.groupBy("id").agg(
-        F.max_by("revenue", order).alias("revenue"), F.max_by("revenue_counted", order).alias("revenue_counted")
-    )
-    return totals_of(latest)
+    """Totals of the ids' last messages; the last message comes from a partial group limit."""
+    return totals_of(latest_messages(messages))
 
 
 __all__ = [

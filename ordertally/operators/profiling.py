@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordertally.functions import wire
 from ordertally.functions.timecols import ntz_epoch_micros, utc_date, utc_hour
-from ordertally.operators.messages import ARRIVAL_ORDER, latest_messages, with_previous_message
+from ordertally.operators.messages import latest_messages, with_previous_message
 
 
 def reject_summary(decoded: DataFrame) -> DataFrame:
@@ -66,17 +66,25 @@ def lookalike_ids(ids: DataFrame) -> DataFrame:
 
 
 def revision_profile(messages: DataFrame, landed: bool = False) -> DataFrame:
-    """Per id: versions, first and last arrival, flag flips and the final state."""
+    """Per id: versions, first and last arrival, flag flips and the final state.
+
+    Counts and arrival bounds are a hash aggregation; the final state comes
+    from each id's last message (a partial group limit ahead of the shuffle);
+    both have one row per id, so joining them is free of key skew.
+    """
     prev = with_previous_message(messages, landed=landed)
-    order = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
     flips = F.col("has_previous") & ~F.col("revenue_counted").eqNullSafe(F.col("prev_revenue_counted"))
-    return prev.groupBy("id").agg(
+    stats = prev.groupBy("id").agg(
         F.count(F.lit(1)).cast("bigint").alias("versions"),
         F.min("arrival").alias("first_arrival"),
         F.max("arrival").alias("last_arrival"),
         F.count_if(flips).cast("bigint").alias("flag_changes"),
-        F.max_by("revenue", order).alias("final_revenue"),
-        F.max_by("revenue_counted", order).alias("final_counted"),
+    )
+    final = latest_messages(messages).select(
+        "id", F.col("revenue").alias("final_revenue"), F.col("revenue_counted").alias("final_counted")
+    )
+    return stats.join(final, "id").select(
+        "id", "versions", "first_arrival", "last_arrival", "flag_changes", "final_revenue", "final_counted"
     )
 
 

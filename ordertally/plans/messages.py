@@ -216,11 +216,15 @@ def latest_published_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def events_feed_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flagship totals over the shared events table read as a revisable order feed."""
+    """Flagship totals over the shared events table read as a revisable order feed.
+
+    Versions of an id order by event id, then counted after uncounted, then
+    by revenue; the last one wins.
+    """
     orders = feeds.events_as_orders(tables.read_table(spark, tables_dir, "events"))
-    order = F.struct("seq", F.col("revenue_counted").cast("int"), "revenue")
-    latest = orders.groupBy("id").agg(
-        F.max_by("revenue", order).alias("revenue"), F.max_by("revenue_counted", order).alias("revenue_counted")
+    latest = ledger.latest_orders(
+        orders.withColumn("_counted_rank", F.col("revenue_counted").cast("int")),
+        order=("seq", "_counted_rank", "revenue"),
     )
     return ledger.totals_of(latest)
 

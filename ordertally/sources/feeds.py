@@ -26,7 +26,8 @@ def events_as_orders(events: DataFrame) -> DataFrame:
 
     id is user_id as decimal text, revenue is value in cents, and a version
     counts when event_type is exactly 'purchase' or 'signup'. Rows with NULL
-    user_id or NULL value are skipped; exact repeats are kept once.
+    user_id or NULL value are skipped. Exact repeats are left in: they are
+    equal versions, so they never change which version of an id is last.
     """
     return (
         events.where(F.col("user_id").isNotNull() & F.col("value").isNotNull())
@@ -38,7 +39,6 @@ def events_as_orders(events: DataFrame) -> DataFrame:
             F.coalesce(F.col("event_type").isin(*COUNTED_EVENT_TYPES), F.lit(False)).alias("revenue_counted"),
             F.col("ts").alias("event_time"),
         )
-        .distinct()
     )
 
 
