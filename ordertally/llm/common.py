@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ordertally.session import work_dir
 
@@ -28,6 +29,19 @@ def map_rows(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch
     return df.mapInArrow(run, schema)
 
 
+def append_column(df: DataFrame, name: str, kind: str, make: Callable[[pa.RecordBatch], pa.Array]) -> DataFrame:
+    """``df`` with one more column, which ``make`` builds from each Arrow batch; an old column of that name is replaced."""
+    rest = df.drop(name)
+    schema = StructType([*rest.schema.fields, *StructType.fromDDL(f"{name} {kind}").fields])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield pa.RecordBatch.from_arrays([*batch.columns, make(batch)], [*batch.schema.names, name])
+
+    return rest.mapInArrow(run, schema)
+
+
 def held_out(id_column: str, folds: int, fold: int) -> Column:
     """Whether a row belongs to the held-out fold: crc32 of its id as text, modulo ``folds``. A null id is never held out."""
     return F.coalesce(F.crc32(F.col(id_column).cast("string").cast("binary")) % folds == fold, F.lit(False))

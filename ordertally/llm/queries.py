@@ -11,11 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertally.llm.common import held_out, read_table
+from ordertally.llm.decontamination import leaked_items
 from ordertally.llm.language import fit_languages, identify_languages
 from ordertally.llm.line_dedup import drop_repeated_lines
+from ordertally.llm.pii import KINDS, find_personal_data, fit_detector
+from ordertally.llm.search import top_documents
 from ordertally.llm.simhash import near_duplicates
 from ordertally.llm.tokenization import decode_tokens, encode_texts, token_count
 from ordertally.llm.toxicity import fit_toxicity, score_toxicity
+from ordertally.llm.warc import read_archives, write_archives
+from ordertally.session import scratch_path
 
 #: Documents with at least this probability of being toxic count as toxic.
 TOXIC_FROM = 0.7
@@ -51,4 +56,33 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """Score every document with a model learned from two thirds of the labelled ones."""
     docs, out = read_table(spark, tables, "documents"), held_out("doc_id", 3, 1)
     model = fit_toxicity(docs, read_table(spark, tables, "labels").where(~out))
-    return score_toxicity(docs, model).select("doc_id", out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "evidence")
+    scored = score_toxicity(docs.select("doc_id", "text"), model).select("doc_id", out.alias("held_out"), "toxicity.*")
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "evidence")
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Archive every page in WARC bundles in the shared working folder, then read all records back."""
+    index = write_archives(read_table(spark, tables, "pages"), scratch_path(spark, "warc"))
+    return read_archives(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Find personal data in every document; count the strictly written finds by kind and list all spans."""
+    docs = read_table(spark, tables, "documents")
+    found = find_personal_data(docs, fit_detector(docs))
+    strict = F.filter("found", lambda s: s["strict"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of_kind = lambda kind: F.filter(strict, lambda s: s["kind"] == kind)
+    counts = [F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(strict), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """List the benchmark items that each document contains, also with other numbers and names."""
+    return leaked_items(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Search all documents with the whole text of every twentieth one; give the ten best, itself included."""
+    docs = read_table(spark, tables, "documents")
+    return top_documents(docs.where("doc_id % 20 = 0"), docs)

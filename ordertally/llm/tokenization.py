@@ -20,7 +20,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType, StructField, StructType
+
+from ordertally.llm.common import append_column
 
 #: Encoded chunks of text that a worker remembers for reuse, and the longest such chunk.
 REMEMBERED_CHUNKS, REMEMBERED_LENGTH = 500_000, 64
@@ -135,18 +136,6 @@ def _shared(df: DataFrame, path: str):
         return df.sparkSession.sparkContext.broadcast(file.read())
 
 
-def _append(docs: DataFrame, name: str, kind: str, make) -> DataFrame:
-    """``docs`` with one more column that ``make`` builds from each Arrow batch; an old column of that name is replaced."""
-    rest = docs.drop(name)
-    schema = StructType([*rest.schema.fields, StructField(name, kind)])
-
-    def run(batches):
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, make(batch)], [*batch.schema.names, name])
-
-    return rest.mapInArrow(run, schema)
-
-
 def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
     """``docs`` with ``tokens``: the token ids of every whole text, packed as little-endian unsigned 32-bit integers.
 
@@ -160,7 +149,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFr
         known = _loaded(shared.value)
         return pa.array([known.encode(t.as_py()).tobytes() for t in batch.column(text)], pa.binary())
 
-    return _append(docs, "tokens", BinaryType(), encode)
+    return append_column(docs, "tokens", "binary", encode)
 
 
 def decode_tokens(encoded: DataFrame, vocabulary: str, tokens: str = "tokens") -> DataFrame:
@@ -171,7 +160,7 @@ def decode_tokens(encoded: DataFrame, vocabulary: str, tokens: str = "tokens") -
         known = _loaded(shared.value)
         return pa.array([known.decode(array("I", t.as_py() or b"")) for t in batch.column(tokens)], pa.string())
 
-    return _append(encoded, "decoded", StringType(), decode)
+    return append_column(encoded, "decoded", "string", decode)
 
 
 def token_count(tokens: str = "tokens"):

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertally.llm.common import bounded_sample, checkpoint, map_rows
+from ordertally.llm.common import append_column, bounded_sample, checkpoint, map_rows
 
 WORD = re.compile(r"[^\W\d_]+")
 BLOCK = 64
@@ -96,6 +96,7 @@ class ToxicityModel:
 
     idf: dict[str, float]
     keys: pa.Array
+    key_type: str
     toxic: np.ndarray
     index: BlockMaxIndex
     neighbours: int
@@ -204,7 +205,7 @@ def fit_toxicity(
     order = [i for i in order if vectors[i]]
     silent = toxic[[not v for v in vectors]] if vectors else toxic
     index = BlockMaxIndex([vectors[i] for i in order], len(idf))
-    model = ToxicityModel(idf, rows.column("key").combine_chunks().take(pa.array(order, pa.int64())), toxic[order], index, neighbours)
+    model = ToxicityModel(idf, rows.column("key").combine_chunks().take(pa.array(order, pa.int64())), kind, toxic[order], index, neighbours)
     votes = [model.vote(vectors[i], but)[0] for but, i in enumerate(order)]
     judged = np.array([v is not None for v in votes], bool)
     # Texts without words: the share among such examples, or else among all.
@@ -214,25 +215,23 @@ def fit_toxicity(
     return model
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row of ``docs``: its key, ``score`` (the probability of label 1) and ``evidence``.
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
+    """``docs`` with ``toxicity``: a ``score`` (the probability of label 1) and its ``evidence``.
 
     Evidence lists the voting examples, nearest first, with their similarity
     and label. Texts without words (null and empty ones too) have no evidence
-    and get the toxic share of such examples.
+    and get the toxic share of such examples. An old column ``toxicity`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def score(batch: pa.RecordBatch) -> dict:
+    def score(batch: pa.RecordBatch) -> pa.Array:
         known = shared.value
-        scores, found, similar = zip(*(known.score(t.as_py()) for t in batch.column(1)), strict=True)
+        scores, found, similar = zip(*(known.score(t.as_py()) for t in batch.column(text)), strict=True)
         voters = np.concatenate(found)
         ends = np.cumsum([0, *map(len, found)])
         evidence = pa.StructArray.from_arrays(
             [known.keys.take(pa.array(voters)), pa.array(np.concatenate(similar)), pa.array(known.toxic[voters].astype(np.int32))], ["example", "similarity", "label"]
         )
-        return {"key": batch.column(0), "score": pa.array(scores, pa.float64()), "evidence": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), evidence)}
+        return pa.StructArray.from_arrays([pa.array(scores, pa.float64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), evidence)], ["score", "evidence"])
 
-    kind = docs.schema[key].dataType.simpleString()
-    evidence = f"array<struct<example:{kind},similarity:double,label:int>>"
-    return map_rows(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), score, f"key {kind}, score double, evidence {evidence}").withColumnRenamed("key", key)
+    return append_column(docs, "toxicity", f"struct<score:double,evidence:array<struct<example:{model.key_type},similarity:double,label:int>>>", score)
