@@ -73,7 +73,8 @@ class BlockMaxIndex:
             scores += self._scores(query, rest)
         best = np.flatnonzero(scores > 0)
         # Rounding keeps equal vectors in the order of their positions.
-        best = best[np.lexsort((best, -np.round(scores[best], 9)))][:k]
+        # The copy is small; a slice would keep all sorted examples in memory.
+        best = best[np.lexsort((best, -np.round(scores[best], 9)))][:k].copy()
         return best, scores[best]
 
 
@@ -210,6 +211,7 @@ def fit_toxicity(
     judged = np.array([v is not None for v in votes], bool)
     # Texts without words: the share among such examples, or else among all.
     model.without = float((silent if len(silent) else toxic).mean()) if len(toxic) else 0.0
+    model._known.clear()
     if judged.any():
         model.curve = _isotonic(np.round(np.array([v for v in votes if v is not None]), 3), model.toxic[judged])
     return model
