@@ -43,39 +43,49 @@ class BlockMaxIndex:
         columns = np.fromiter((t for v in vectors for t in v), np.int64, len(rows))
         weights = np.fromiter((w for v in vectors for w in v.values()), np.float64, len(rows))
         order = np.lexsort((rows, columns))
-        self.rows, self.weights = rows[order], weights[order]
         self.starts = np.searchsorted(columns[order], np.arange(terms + 1))
+        self.blocks, self.places, self.weights = rows[order] // BLOCK, rows[order] % BLOCK, weights[order]
         self.size = len(vectors)
         self.bounds = np.zeros((terms, -(-len(vectors) // BLOCK)))
         np.maximum.at(self.bounds, (columns, rows // BLOCK), weights)
+        # Terms that many examples hold are kept as full rows.
+        self.common = {}
+        for term in np.flatnonzero(np.diff(self.starts) > len(vectors) // 8):
+            span = slice(self.starts[term], self.starts[term + 1])
+            self.common[int(term)] = full = np.zeros((self.bounds.shape[1], BLOCK))
+            full[self.blocks[span], self.places[span]] = self.weights[span]
 
     def _scores(self, query: dict[int, float], blocks: np.ndarray) -> np.ndarray:
-        """Similarities of all examples in the marked blocks; zero elsewhere."""
-        scores = np.zeros(self.size)
+        """Similarities of the examples in some blocks, a row for each block."""
+        scores = np.zeros((len(blocks), BLOCK))
+        row = np.full(self.bounds.shape[1], -1)
+        row[blocks] = np.arange(len(blocks))
         for term, weight in query.items():
+            if term in self.common:
+                scores += weight * self.common[term][blocks]
+                continue
             span = slice(self.starts[term], self.starts[term + 1])
-            rows, weights = self.rows[span], self.weights[span]
-            chosen = blocks[rows // BLOCK]
-            scores[rows[chosen]] += weight * weights[chosen]
-        return scores
+            rows = row[self.blocks[span]]
+            used = rows >= 0
+            scores[rows[used], self.places[span][used]] += weight * self.weights[span][used]
+        # Rounding keeps equal vectors in the order of their positions.
+        return np.round(scores, 9)
 
     def nearest(self, query: dict[int, float], k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` most similar examples with a similarity above zero, ties by position, and their similarities."""
         if not query or not self.size:
             return np.zeros(0, np.int64), np.zeros(0)
         bounds = np.array(list(query.values())) @ self.bounds[list(query)]
-        first = np.zeros(len(bounds), bool)
-        first[np.argsort(-bounds, kind="stable")[: 1 + k // BLOCK]] = True
-        scores = self._scores(query, first)
-        reached = np.partition(scores, -k)[-k] if self.size > k else 0.0
-        rest = ~first & (bounds >= reached - 1e-12) & (bounds > 0)
-        if rest.any():
-            scores += self._scores(query, rest)
-        best = np.flatnonzero(scores > 0)
-        # Rounding keeps equal vectors in the order of their positions.
-        # The copy is small; a slice would keep all sorted examples in memory.
-        best = best[np.lexsort((best, -np.round(scores[best], 9)))][:k].copy()
-        return best, scores[best]
+        first = np.argsort(-bounds, kind="stable")[: 1 + k // BLOCK]
+        scores = self._scores(query, first).ravel()
+        reached = np.partition(scores, -k)[-k] if len(scores) >= k else 0.0
+        blocks = np.flatnonzero((bounds >= reached - 1e-8) & (bounds > 0))
+        scores = self._scores(query, blocks).ravel()
+        last = np.partition(scores, -k)[-k] if len(scores) >= k else 0.0
+        above = np.flatnonzero(scores > last)
+        equal = np.flatnonzero(scores == last)[: k - len(above)] if last > 0 else above[:0]
+        best = np.concatenate([above[np.lexsort((above, -scores[above]))], equal])
+        return blocks[best // BLOCK] * BLOCK + best % BLOCK, scores[best]
 
 
 def _isotonic(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -147,7 +157,7 @@ def term_counts(text: str | None, number: dict[str, int]) -> dict[str, int]:
 
 
 def unit_vector(counts: dict[str, int], number: dict[str, int], idf: dict[str, float]) -> dict[int, float]:
-    weights = {number[w]: (1 + math.log(n)) * idf[w] for w, n in counts.items()}
+    weights = {number[w]: (1 + math.log(n)) * idf[w] for w, n in sorted(counts.items())}
     length = math.sqrt(sum(w * w for w in weights.values()))
     return {t: w / length for t, w in weights.items()}
 
@@ -205,15 +215,23 @@ def fit_toxicity(
     order = sorted(range(len(vectors)), key=lambda i: (sorted(vectors[i], key=lambda t: (-vectors[i][t], t)), i))
     order = [i for i in order if vectors[i]]
     silent = toxic[[not v for v in vectors]] if vectors else toxic
-    index = BlockMaxIndex([vectors[i] for i in order], len(idf))
-    model = ToxicityModel(idf, rows.column("key").combine_chunks().take(pa.array(order, pa.int64())), kind, toxic[order], index, neighbours)
-    votes = [model.vote(vectors[i], but)[0] for but, i in enumerate(order)]
+    # Of equal vectors only the first few can be among the nearest, so the index needs no others.
+    copies = Counter()
+    kept = []
+    for i in order:
+        copies[alike := tuple(vectors[i].items())] += 1
+        if copies[alike] <= neighbours + 1:
+            kept.append(i)
+    place = {i: k for k, i in enumerate(kept)}
+    index = BlockMaxIndex([vectors[i] for i in kept], len(idf))
+    model = ToxicityModel(idf, rows.column("key").combine_chunks().take(pa.array(kept, pa.int64())), kind, toxic[kept], index, neighbours)
+    votes = [model.vote(vectors[i], place.get(i, -1))[0] for i in order]
     judged = np.array([v is not None for v in votes], bool)
     # Texts without words: the share among such examples, or else among all.
     model.without = float((silent if len(silent) else toxic).mean()) if len(toxic) else 0.0
     model._known.clear()
     if judged.any():
-        model.curve = _isotonic(np.round(np.array([v for v in votes if v is not None]), 3), model.toxic[judged])
+        model.curve = _isotonic(np.round(np.array([v for v in votes if v is not None]), 3), toxic[order][judged])
     return model
 
 
