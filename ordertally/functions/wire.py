@@ -30,29 +30,21 @@ def utf8_text_lenient(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-JSON_WHITESPACE = " \t\r\n"
-
-
-def _stripped(text: Column) -> Column:
-    return F.btrim(text, F.lit(JSON_WHITESPACE))
-
-
-def parse_object(text: Column) -> Column:
-    """VARIANT of a text holding exactly one JSON object, else NULL.
+def parse_document(text: Column) -> Column:
+    """VARIANT of a text that holds exactly one JSON value, else NULL (also when an object repeats a field name).
 
-    The braces are checked on the text because Spark's JSON parser accepts
-    trailing text after the first value.
+    Spark's parser ignores whatever follows the first value. No text but a
+    single value is valid both as the only element of an array and as the only
+    member of an object.
     """
-    s = _stripped(text)
-    return F.when(s.startswith("{") & s.endswith("}"), F.try_parse_json(text))
+    element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(element.isNotNull() & member.isNotNull(), F.try_variant_get(element, "$[0]", "variant"))
 
 
-def parse_document(text: Column) -> Column:
-    """VARIANT of any JSON text, else NULL (also for trailing text after an object or a string)."""
-    s = _stripped(text)
-    opens_obj, opens_str = s.startswith("{"), s.startswith('"')
-    ok = (opens_obj & s.endswith("}")) | (opens_str & s.endswith('"') & (F.length(s) >= 2)) | ~(opens_obj | opens_str)
-    return F.when(ok, F.try_parse_json(text))
+def parse_object(text: Column) -> Column:
+    """VARIANT of a text that holds exactly one JSON object, else NULL."""
+    return F.when(F.ltrim(F.translate(text, "\t\r\n", "   ")).startswith("{"), parse_document(text))
 
 
 def _path(name: str) -> str:
@@ -94,6 +86,12 @@ def field_text(doc: Column, name: str) -> Column:
     return F.try_variant_get(doc, _path(name), "string")
 
 
+def integer_field(doc: Column, name: str) -> Column:
+    """BIGINT of a field that holds a JSON integer or a string of digits, else NULL ('1250.0' is neither)."""
+    kind = json_type(field(doc, name))
+    return F.when((kind == "STRING") | kind.isin(*_INTEGER_TYPES), integer_text_value(field_text(doc, name)))
+
+
 def integer_text_value(text: Column) -> Column:
     """BIGINT of an optional '-' and ASCII digits that fits 64 bits, else NULL."""
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
@@ -104,11 +102,14 @@ def flag_text_value(text: Column) -> Column:
     return F.when(text.isin(*TRUE_TEXTS), F.lit(True)).when(text.isin(*FALSE_TEXTS), F.lit(False))
 
 
-def id_value(f: Column) -> Column:
-    """Order id text: a JSON string kept exactly, or a JSON integer as decimal text; else NULL."""
+def id_value(f: Column, text: Column) -> Column:
+    """Order id text: a JSON string kept exactly, or a JSON integer as decimal text; else NULL.
+
+    ``text`` is the id as written, which tells a long integer from a number with a point.
+    """
     t = json_type(f)
     return F.when(
-        (t == "STRING") | t.isin(*_INTEGER_TYPES) | t.rlike(r"^DECIMAL\([0-9]+,0\)\z"),
+        (t == "STRING") | t.isin(*_INTEGER_TYPES) | (t.startswith("DECIMAL") & text.rlike(INTEGER_TEXT)),
         F.try_variant_get(f, "$", "string"),
     )
 
@@ -116,12 +117,23 @@ def id_value(f: Column) -> Column:
 def whole_number_value(f: Column) -> Column:
     """A JSON number or numeric string holding a whole value ('1234.0' gives 1234), as BIGINT."""
     t = json_type(f)
-    text = F.trim(F.try_variant_get(f, "$", "string"))
-    numeric = t.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)\z") | (
-        (t == "STRING") & text.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z")
-    )
-    dec = text.try_cast("decimal(38,6)")
-    return F.when(numeric & (dec == F.floor(dec)), dec.try_cast("bigint"))
+    numeric = (t == "STRING") | t.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)\z")
+    return F.when(numeric, whole_number_text(F.try_variant_get(f, "$", "string")))
+
+
+def whole_number_text(text: Column) -> Column:
+    """BIGINT of a decimal text that holds a whole value ('17', '1234.0', '1e3'), else NULL. Exact for any number of digits."""
+    text = F.trim(text)
+    part = lambda k: F.regexp_extract(text, r"^[+-]?([0-9]*)[.]?([0-9]*)(?:[eE]([+-]?[0-9]+))?\z", k)
+    digits = F.concat(part(1), part(2))
+    significant = F.regexp_extract(digits, r"^0*([0-9]*?)0*\z", 1)
+    # The value is the significant digits times this power of ten.
+    exponent = F.when(part(3) == "", 0).otherwise(part(3).try_cast("int"))
+    power = exponent - F.length(part(2)) + F.length(F.regexp_extract(digits, r"0*\z", 0))
+    sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    whole = F.concat(sign, significant, F.repeat(F.lit("0"), power)).try_cast("bigint")
+    number = text.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z")
+    return F.when(number, F.when(significant == "", F.lit(0).cast("bigint")).when(power.between(0, 18), whole))
 
 
 # JSON string escapes for control characters, as a compact JSON encoder writes them.

@@ -47,13 +47,13 @@ def decode_envelopes(envelopes: DataFrame) -> DataFrame:
     """Decode envelopes, keeping the raw key, value and topic next to the decoded columns."""
     staged = envelopes.select(
         "key", "value", "topic", "partition", "offset", F.col("timestamp").alias("arrival"),
-        wire.parse_object(wire.utf8_text(F.col("value"))).alias("_doc"),
+        wire.utf8_text(F.col("value")).alias("_text"), wire.parse_object(wire.utf8_text(F.col("value"))).alias("_doc"),
     )
     doc = F.col("_doc")
     typed = staged.select(
         "key", "value", "topic", "partition", "offset", "arrival", "_doc",
-        wire.id_value(wire.field(doc, "id")).alias("_id"),
-        wire.integer_text_value(wire.field_text(doc, "revenue")).alias("_revenue"),
+        wire.id_value(wire.field(doc, "id"), F.get_json_object("_text", "$.id")).alias("_id"),
+        wire.integer_field(doc, "revenue").alias("_revenue"),
         wire.flag_text_value(wire.field_text(doc, "revenue_counted")).alias("_flag"),
         parse_wire_time(wire.field_text(doc, "timestamp")).alias("_time"),
     )
@@ -120,7 +120,7 @@ def project_revenue(envelopes: DataFrame) -> DataFrame:
         "partition", "offset", wire.parse_object(wire.utf8_text(F.col("value"))).alias("_doc")
     ).where(F.col("_doc").isNotNull())
     return doc.select(
-        "partition", "offset", wire.integer_text_value(wire.field_text(F.col("_doc"), "revenue")).alias("revenue")
+        "partition", "offset", wire.integer_field(F.col("_doc"), "revenue").alias("revenue")
     )
 
 

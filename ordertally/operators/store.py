@@ -54,21 +54,10 @@ def python_literal_as_json(texts: pd.Series) -> pd.Series:
     return texts.map(convert)
 
 
-def whole_number_text(text: Column) -> Column:
-    """BIGINT of a decimal text holding a whole value ('17', '1234.0', '1e3'); else NULL."""
-    t = F.trim(text)
-    plain = t.rlike(r"^[+-]?[0-9]+([.]0*)?\z")
-    sci = t.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z")
-    as_double = t.try_cast("double")
-    return F.when(plain, F.regexp_extract(t, r"^([+-]?[0-9]+)", 1).try_cast("bigint")).when(
-        sci & (as_double == F.floor(as_double)) & (F.abs(as_double) < F.lit(9.2e18)), as_double.cast("bigint")
-    )
-
-
 def seed_totals(store: DataFrame) -> DataFrame:
     """Exactly one row of saved totals; a missing or non-whole value gives 0."""
     saved = store.where(F.col("key").isin(TOTAL_ORDERS_KEY, TOTAL_REVENUE_KEY)).select(
-        "key", whole_number_text(F.col("value")).alias("n")
+        "key", wire.whole_number_text(F.col("value")).alias("n")
     )
     return saved.agg(
         F.coalesce(F.max(F.when(F.col("key") == TOTAL_ORDERS_KEY, F.col("n"))), F.lit(0)).cast("bigint").alias("total_orders"),

@@ -64,9 +64,10 @@ def commit_rewinds(commits: DataFrame) -> DataFrame:
 def envelope_integrity(envelopes_with_copies: DataFrame) -> DataFrame:
     """Per partition: rows, distinct envelopes, copies, offset range, missing offsets and time reversals."""
     counts = envelopes_with_copies.groupBy("partition").agg(F.count(F.lit(1)).alias("rows"))
-    distinct = envelopes_with_copies.dropDuplicates(["topic", "partition", "offset"]).withColumn(
-        "_ts_us", F.unix_micros(F.col("timestamp"))
-    )
+    # Copies are equal in all columns, so the few that are needed here tell envelopes apart.
+    distinct = envelopes_with_copies.select(
+        "topic", "partition", "offset", F.unix_micros(F.col("timestamp")).alias("_ts_us")
+    ).distinct()
     prev = with_previous(distinct, ["partition"], ["offset"], ["_ts_us"])
     per_partition = prev.groupBy("partition").agg(
         F.count(F.lit(1)).alias("envelopes"),
@@ -112,9 +113,8 @@ def restart_points(commits: DataFrame, group_id: str) -> DataFrame:
 def resume_from_commits(envelopes: DataFrame, commits: DataFrame, group_id: str) -> DataFrame:
     """Envelopes at or above their partition's restart point (0 where the group never committed).
 
-    The restart table has one row per topic partition, a count fixed by the
-    topic's configuration; it is broadcast after its size is checked.
+    The restart table has one row per topic partition, so Spark joins it by broadcast.
     """
     points = restart_points(commits, group_id)
-    joined = envelopes.join(broadcast_if_small(points), "partition", "left")
+    joined = envelopes.join(points, "partition", "left")
     return joined.where(F.col("offset") >= F.coalesce(F.col("restart_offset"), F.lit(0))).drop("restart_offset")

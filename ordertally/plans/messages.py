@@ -203,8 +203,9 @@ def commit_rewinds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resume_from_commits(spark: SparkSession, tables_dir: str, group_id: str = "totals-job") -> DataFrame:
     return topic_health.resume_from_commits(
-        _envelopes(spark, tables_dir), tables.offset_commits(spark, tables_dir), group_id
-    ).select("partition", "offset")
+        tables.read_table(spark, tables_dir, "order_messages").select("topic", "partition", "offset"),
+        tables.offset_commits(spark, tables_dir), group_id,
+    ).distinct().select("partition", "offset")
 
 
 def result_consumer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,7 +232,7 @@ def events_feed_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orders_feed_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship totals over the shared orders table, an order feed without revisions."""
-    return ledger.absolute_totals(feeds.orders_as_orders(tables.read_table(spark, tables_dir, "orders")))
+    return ledger.totals_of(feeds.orders_as_orders(tables.read_table(spark, tables_dir, "orders")))
 
 
 def batch_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Plans that run the streaming jobs over stored topics, and the sink plans.
 
-Each function replays a stored topic (the ``*.parquet`` envelope files in the
+Each function replays a stored topic (a Parquet dataset of envelopes in the
 tables folder) through the job's Structured Streaming query with an
 ``availableNow`` trigger, into a fresh folder under the shared working
 folder, and returns the job's result read back from what it wrote. A
@@ -30,12 +30,8 @@ from ordertally.streaming.jobs import BatchAnalytics, BatchHeads, CallerJob, Env
 from ordertally.streaming.ledger import RevisionLedger
 from ordertally.streaming.runner import run_to_end
 
-ORDER_TOPIC_FILES = "order_messages.parquet"
-RESULT_TOPIC_FILES = "result_messages.parquet"
-
-
 def _order_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return topic_sources.read_replay(spark, tables_dir, ORDER_TOPIC_FILES)
+    return topic_sources.read_replay(spark, tables.table_path(tables_dir, "order_messages"))
 
 
 def _run(spark: SparkSession, stream: DataFrame, job, name: str, out: str) -> None:
@@ -127,7 +123,7 @@ def result_consumer_job(spark: SparkSession, tables_dir: str, echo: bool = True)
     """Subscribe to the result topic from the earliest message and type every payload."""
     out = scratch_path(spark, "result-consumer")
     job = ResultConsumer(spark, out, echo=echo)
-    stream = topic_sources.read_replay(spark, tables_dir, RESULT_TOPIC_FILES)
+    stream = topic_sources.read_replay(spark, tables.table_path(tables_dir, "result_messages"))
     _run(spark, stream, job, "result-consumer", out)
     return job.typed()
 
@@ -155,7 +151,7 @@ def read_live_orders(spark: SparkSession, tables_dir: str, start: _dt.datetime |
         first_us = tables.order_messages(spark, tables_dir).agg(F.min(F.unix_micros(F.col("timestamp")))).first()[0]
         start = _dt.datetime.fromtimestamp((first_us or 0) / 1_000_000, tz=_dt.timezone.utc)
     out = scratch_path(spark, "live")
-    stream = topic_sources.read_live(spark, tables_dir, f"{out}/_checkpoint", ORDER_TOPIC_FILES, start=start)
+    stream = topic_sources.read_live(spark, tables.table_path(tables_dir, "order_messages"), f"{out}/_checkpoint", start=start)
     job = EnvelopeLanding(spark, out)
     _run(spark, stream, job, "live", out)
     return job.envelopes()

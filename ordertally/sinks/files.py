@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -26,15 +27,25 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_json(spark: SparkSession, path: str, value: dict, overwrite: bool = False) -> bool:
-    """Write a small JSON document; False if it exists and ``overwrite`` is off."""
+    """Write a small JSON document; False if it exists and ``overwrite`` is off.
+
+    It is written under another name and then renamed, so a crash never leaves half of it.
+    """
     fs, p = _fs_and_path(spark, path)
     if fs.exists(p) and not overwrite:
         return False
-    out = fs.create(p, overwrite)
+    jvm = spark.sparkContext._jvm
+    unfinished = jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{p.getName()}.{uuid.uuid4().hex}")
+    out = fs.create(unfinished, False)
     try:
         out.write(bytearray(json.dumps(value, sort_keys=True).encode("utf-8")))
     finally:
         out.close()
+    names = jvm.org.apache.hadoop.fs.FileContext.getFileContext(p.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    replace = getattr(jvm, "org.apache.hadoop.fs.Options$Rename").OVERWRITE if overwrite else getattr(jvm, "org.apache.hadoop.fs.Options$Rename").NONE
+    options = spark.sparkContext._gateway.new_array(getattr(jvm, "org.apache.hadoop.fs.Options$Rename"), 1)
+    options[0] = replace
+    names.rename(fs.makeQualified(unfinished), fs.makeQualified(p), options)
     return True
 
 

@@ -40,11 +40,14 @@ class VersionedTable:
         return files.read_json(self.spark, self._commit_path(max(versions)))
 
     def commit_for_batch(self, batch_id: int) -> dict | None:
-        """The commit made by a micro-batch, if any (it is always one of the latest few)."""
-        for v in sorted(self.versions(), reverse=True)[:3]:
+        """The commit made by a micro-batch, if any.
+
+        Batches commit in order, so the search ends at the first older one.
+        """
+        for v in sorted(self.versions(), reverse=True):
             c = files.read_json(self.spark, self._commit_path(v))
-            if c and c.get("batch_id") == batch_id:
-                return c
+            if c["batch_id"] <= batch_id:
+                return c if c["batch_id"] == batch_id else None
         return None
 
     def read(self, schema: StructType | str) -> DataFrame:

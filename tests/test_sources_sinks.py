@@ -70,7 +70,7 @@ def test_live_stream_skips_the_backlog(spark, small_tables, scratch):
     start = dt.datetime(2026, 3, 15, tzinfo=dt.timezone.utc)
     checkpoint = os.path.join(scratch, "live")
     seen = []
-    stream = read_live(spark, small_tables, checkpoint, "order_messages.parquet", start=start)
+    stream = read_live(spark, f"{small_tables}/order_messages.parquet", checkpoint, start=start)
     run_to_end(stream, lambda df, _: seen.extend((r["partition"], r["offset"]) for r in df.select("partition", "offset").collect()), checkpoint)
     expected = tables.read_table(spark, small_tables, "order_messages").where(F.col("timestamp") > F.lit(start))
     assert sorted(seen) == sorted((r["partition"], r["offset"]) for r in expected.select("partition", "offset").collect())
