@@ -5,14 +5,16 @@ operators:
 
 1. copies are dropped and payloads decoded once (stored in the working
    folder); rejected envelopes go to a quarantine table with their reason;
-2. messages already applied (copies delivered again, or a replayed batch)
-   are recognised against the last applied position of their id in the
-   current-order table and skipped;
-3. every message gets the version it replaces: the preceding message of its
-   id in the batch, else the id's current version; deltas are its
-   contribution minus the replaced one;
-4. per arrival second, totals after the second are the previous totals plus
-   running sums of the deltas;
+2. every message newer than its id's current version gets the version it
+   replaces: the preceding message of its id in the batch, else the id's
+   current version; deltas are its contribution minus the replaced one;
+3. a message older than its id's current version is either a copy of one
+   already applied, and skipped, or late, because topic partitions are read
+   at different speeds. A late message takes its place in the sequence of its
+   id: it gets its own change row, and the message after it a corrected one;
+4. each batch records by how much it moved the totals of every arrival
+   second, corrections included, so the totals after each second are running
+   sums over all batches, however the topic was cut into batches;
 5. outputs of the batch (changes, per-second totals, totals messages on the
    result topic, quarantine) are written to folders of that micro-batch, so
    a retried batch overwrites its own outputs;
@@ -53,9 +55,14 @@ STATE_SCHEMA = (
 STATE_COLUMNS = ["id", "revenue", "revenue_counted", "event_time", "partition", "offset", "_arrival_us"]
 CHANGE_SCHEMA = (
     "partition int, offset bigint, id string, arrival timestamp, batch_start timestamp, change string, "
-    "orders_delta bigint, revenue_delta bigint, micro_batch bigint"
+    "orders_delta bigint, revenue_delta bigint, _arrival_us bigint, revenue bigint, revenue_counted boolean, "
+    "micro_batch bigint"
 )
-TOTALS_SCHEMA = "batch_start timestamp, total_orders bigint, total_revenue bigint, micro_batch bigint"
+CHANGE_COLUMNS = [
+    "partition", "offset", "id", "arrival", "batch_start", "change", "orders_delta", "revenue_delta",
+    "_arrival_us", "revenue", "revenue_counted",
+]
+MOVEMENT_SCHEMA = "batch_start timestamp, orders_delta bigint, revenue_delta bigint, micro_batch bigint"
 QUARANTINE_SCHEMA = (
     "partition int, offset bigint, arrival timestamp, raw_key binary, raw_value binary, reject_reason string, "
     "micro_batch bigint"
@@ -140,35 +147,85 @@ class RevisionLedger:
             [F.col("_arrival_us"), F.col("partition"), F.col("offset")],
             [F.col("_s_us"), F.col("_s_p"), F.col("_s_o")],
         )
-        fresh = materialize(joined.where(newer).select(*MESSAGE_COLUMNS), "ledger-fresh")
+        placed = materialize(joined.select(*MESSAGE_COLUMNS, newer.alias("_newer")), "ledger-placed")
+        fresh = placed.where("_newer").drop("_newer")
 
         current = state.select("id", "revenue", "revenue_counted")
-        changes = message_changes(fresh, current, landed=True).select(
-            "partition", "offset", "id", "arrival",
-            utc_second(F.col("arrival")).alias("batch_start"),
-            "change", "orders_delta", "revenue_delta",
+        changes = self._change_rows(message_changes(fresh, current, landed=True)).withColumns(
+            {"orders_moved": F.col("orders_delta"), "revenue_moved": F.col("revenue_delta")}
         )
+        corrections = self._late_changes(placed.where(~F.col("_newer")).drop("_newer"))
+        if corrections is not None:
+            changes = changes.unionByName(corrections)
         changes.write.mode("overwrite").parquet(self._out("changes", batch_id))
-        changes = self.spark.read.parquet(self._out("changes", batch_id))
 
-        per_second = totals_history(changes, "batch_start", start=(orders0, revenue0), with_ordinal=True)
-        per_second.write.mode("overwrite").parquet(self._out("batch_totals", batch_id))
-        per_second = self.spark.read.parquet(self._out("batch_totals", batch_id))
+        self.spark.read.parquet(self._out("changes", batch_id)).groupBy("batch_start").agg(
+            F.sum("orders_moved").alias("orders_delta"), F.sum("revenue_moved").alias("revenue_delta")
+        ).write.mode("overwrite").parquet(self._out("movements", batch_id))
+        movements = self.spark.read.parquet(self._out("movements", batch_id))
 
-        sums = changes.agg(
+        sums = movements.agg(
             F.coalesce(F.sum("orders_delta"), F.lit(0)).alias("o"), F.coalesce(F.sum("revenue_delta"), F.lit(0)).alias("r")
         ).first()
         orders1, revenue1 = orders0 + int(sums["o"]), revenue0 + int(sums["r"])
 
-        self._publish_totals(per_second, batch_id)
+        self._publish_totals(totals_history(movements, "batch_start", start=(orders0, revenue0), with_ordinal=True), batch_id)
 
         newest = latest_messages(fresh).select(*STATE_COLUMNS)
         merged = state.join(newest.select("id"), "id", "left_anti").unionByName(newest)
         self.state.commit(merged, batch_id, {"total_orders": orders1, "total_revenue": revenue1}, touched=touched)
 
+    @staticmethod
+    def _change_rows(changes: DataFrame) -> DataFrame:
+        return changes.withColumn("batch_start", utc_second(F.col("arrival"))).select(*CHANGE_COLUMNS)
+
+    def _late_changes(self, older: DataFrame) -> DataFrame | None:
+        """Change rows of late messages, and new rows for the messages whose predecessor they became.
+
+        ``older`` holds messages that precede their id's current version. The
+        recorded changes of their ids tell copies from late messages; None
+        when there are only copies. ``orders_moved`` and ``revenue_moved`` are
+        the differences from the rows recorded before.
+        """
+        if older.isEmpty():
+            return None
+        recorded = materialize(
+            self.changes().join(older.select("id").distinct(), "id", "left_semi"), "ledger-recorded"
+        )
+        late = materialize(older.join(recorded, ["partition", "offset"], "left_anti"), "ledger-late")
+        if late.isEmpty():
+            return None
+        known = recorded.join(late.select("id").distinct(), "id", "left_semi")
+        columns = [c for c in MESSAGE_COLUMNS if c != "event_time"]
+        sequence = materialize(known.select(*columns).unionByName(late.select(*columns)), "ledger-sequence")
+        first_versions = self.spark.read.schema(STATE_SCHEMA).parquet(self.state.data_path(0))
+        revised = self._change_rows(
+            message_changes(sequence, first_versions.select("id", "revenue", "revenue_counted"), landed=True)
+        )
+        before = known.select(
+            "partition", "offset", F.col("change").alias("_change"),
+            F.col("orders_delta").alias("_orders"), F.col("revenue_delta").alias("_revenue"),
+        )
+        return (
+            revised.join(before, ["partition", "offset"], "left")
+            .where(
+                F.col("_change").isNull()
+                | (F.col("_change") != F.col("change"))
+                | (F.col("_orders") != F.col("orders_delta"))
+                | (F.col("_revenue") != F.col("revenue_delta"))
+            )
+            .select(
+                *CHANGE_COLUMNS,
+                (F.col("orders_delta") - F.coalesce("_orders", F.lit(0))).alias("orders_moved"),
+                (F.col("revenue_delta") - F.coalesce("_revenue", F.lit(0))).alias("revenue_moved"),
+            )
+        )
+
     def _publish_totals(self, per_second: DataFrame, batch_id: int) -> None:
         """One totals message per arrival second of the batch, on the result topic (one partition).
 
+        The last message of a batch always holds the current all-time totals.
+        A second that receives late messages is announced again.
         Offsets follow the seconds' order, from the ordinal the running totals
         already computed, after the offsets of earlier micro-batches.
         """
@@ -199,17 +256,21 @@ class RevisionLedger:
         return df.select(*[c.strip().split(" ")[0] for c in schema.split(",")])
 
     def changes(self) -> DataFrame:
-        return self._read("changes", CHANGE_SCHEMA)
+        """One row per applied message; a corrected row replaces the earlier one of its message."""
+        values = [c for c in CHANGE_COLUMNS if c not in ("partition", "offset")]
+        return (
+            self._read("changes", CHANGE_SCHEMA)
+            .groupBy("partition", "offset")
+            .agg(F.max_by(F.struct(*values), "micro_batch").alias("_row"))
+            .select("partition", "offset", "_row.*")
+        )
 
     def batch_totals(self) -> DataFrame:
-        """Totals after each arrival second; a second split over micro-batches takes its last row."""
-        rows = self._read("batch_totals", TOTALS_SCHEMA)
-        return (
-            rows.groupBy("batch_start")
-            .agg(
-                F.max_by("total_orders", "micro_batch").alias("total_orders"),
-                F.max_by("total_revenue", "micro_batch").alias("total_revenue"),
-            )
+        """Totals after each arrival second that holds an accepted message."""
+        first = files.read_json(self.spark, f"{self.state.path}/_commits/{0:012d}.json")
+        return totals_history(
+            self._read("movements", MOVEMENT_SCHEMA), "batch_start",
+            start=(int(first["total_orders"]), int(first["total_revenue"])),
         )
 
     def totals(self) -> DataFrame:

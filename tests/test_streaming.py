@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
+from ordertally.functions import wire
 from ordertally.operators import store
 from ordertally.plans import messages as message_plans
 from ordertally.sinks import files
 from ordertally.sources import tables
 from ordertally.sources.topics import read_replay
-from ordertally.streaming.jobs import BatchAnalytics, OrderRelay
+from ordertally.streaming.jobs import BatchAnalytics, BatchHeads, OrderRelay
 from ordertally.streaming.ledger import RevisionLedger
 from ordertally.streaming.runner import run_to_end
 
@@ -90,17 +91,69 @@ def test_relay_and_analytics_outputs(spark, topic_tables, scratch):
     run_to_end(read_replay(spark, topic + "/*"), relay.process, os.path.join(scratch, "relay", "_checkpoint"))
     assert_same_rows(relay.published(), message_plans.relay_ids(spark, topic_tables))
     assert_same_rows(relay.probes(), message_plans.probe_existing(spark, topic_tables))
-    latest = message_plans.stream_latest(spark, topic_tables)
-    assert relay.relay_entries().count() == latest.count()
+    assert_same_rows(relay.store_entries().select("key", "value"), expected_relay_store(spark, topic_tables))
 
     analytics = BatchAnalytics(spark, os.path.join(scratch, "analytics"))
     run_to_end(read_replay(spark, topic + "/*"), analytics.process, os.path.join(scratch, "analytics", "_checkpoint"))
     assert_same_rows(analytics.summary(), message_plans.batch_analytics(spark, topic_tables))
-    # One text file per batch folder for counted revenue.
-    batch_dirs = []
-    for b in analytics.committed_batches():
-        base = f"{analytics.out}/counted_revenue_text/micro_batch={b}"
-        batch_dirs += [f"{base}/{d}" for d in files.list_names(spark, base) if d.startswith("batch=")]
-    assert batch_dirs
+    # One text file per second that holds counted revenue, although a second may span micro-batches.
+    base = f"{analytics.out}/counted_revenue_text"
+    batch_dirs = [d for d in files.list_names(spark, base) if d.startswith("batch=")]
+    assert len(batch_dirs) == analytics.summary().where("counted_count > 0").count()
     for d in batch_dirs[:50]:
-        assert len([n for n in files.list_names(spark, d) if n.startswith("part-")]) == 1
+        assert len([n for n in files.list_names(spark, f"{base}/{d}") if n.startswith("part-")]) == 1
+
+
+def expected_relay_store(spark, tables_dir):
+    """The given store, with the latest version of every order under its relay key."""
+    orders = message_plans.stream_latest(spark, tables_dir).select(
+        F.concat(F.lit("id:"), "id").alias("key"),
+        wire.order_payload(F.col("id"), F.col("revenue"), F.col("revenue_counted"), F.col("event_time")).alias("value"),
+    )
+    given = tables.store_snapshot(spark, tables_dir).select("key", "value")
+    return given.join(orders, "key", "left_anti").unionByName(orders)
+
+
+def in_arrival_order(raw):
+    middle = raw.agg(F.percentile_approx("timestamp", 0.5)).first()[0]
+    return [raw.where(F.col("timestamp") <= middle), raw.where(F.col("timestamp") > middle)]
+
+
+def by_topic_partition(raw):
+    return [raw.where("partition >= 4"), raw.where("partition < 2"), raw.where("partition in (2, 3)")]
+
+
+def with_copies_later(raw):
+    return [raw.where("offset % 3 > 0"), raw.where("offset % 5 < 3"), raw]
+
+
+@pytest.mark.parametrize("cut", [in_arrival_order, by_topic_partition, with_copies_later])
+def test_results_do_not_depend_on_how_the_topic_is_cut(spark, data_dir, scratch, cut):
+    tables_dir = f"{data_dir}/sf0.001"
+    snapshot = tables.store_snapshot(spark, tables_dir)
+    batches = cut(tables.read_table(spark, tables_dir, "order_messages"))
+    seeded = RevisionLedger(
+        spark, f"{scratch}/seeded",
+        initial_entries=store.totals_entries(store.parse_store_snapshot(snapshot)),
+        seed_totals=store.seed_totals(snapshot),
+    )
+    empty = RevisionLedger(spark, f"{scratch}/empty")
+    relay = OrderRelay(spark, f"{scratch}/relay", snapshot)
+    analytics = BatchAnalytics(spark, f"{scratch}/analytics")
+    heads = BatchHeads(spark, f"{scratch}/heads", 2, echo=False)
+    seeded.start()
+    empty.start()
+    for number, batch in enumerate(batches):
+        for job in (seeded, empty, relay, analytics, heads):
+            job.process(batch, number)
+
+    assert_same_rows(seeded.batch_totals(), message_plans.revision_totals(spark, tables_dir))
+    assert_same_rows(empty.changes(), message_plans.stream_changes(spark, tables_dir))
+    assert_same_rows(empty.totals(), message_plans.stream_totals(spark, tables_dir))
+    assert_same_rows(relay.published(), message_plans.relay_ids(spark, tables_dir))
+    assert relay.read("result_topic", "value binary").count() == relay.published().count()
+    assert_same_rows(relay.store_entries().select("key", "value"), expected_relay_store(spark, tables_dir))
+    assert_same_rows(analytics.summary(), message_plans.batch_analytics(spark, tables_dir))
+    whole = BatchHeads(spark, f"{scratch}/whole-heads", 2, echo=False)
+    whole.process(tables.read_table(spark, tables_dir, "order_messages"), 0)
+    assert_same_rows(heads.heads(), whole.heads())
