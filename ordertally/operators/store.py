@@ -225,9 +225,16 @@ def stored_entry_payloads(merged: DataFrame) -> DataFrame:
     )
 
 
+def merge_entries(current: DataFrame, rows: DataFrame) -> DataFrame:
+    """The store with ``rows`` (key, value) written over it; every other key stays as it is."""
+    kept = current.select("key", "value").join(rows.select("key"), "key", "left_anti")
+    return rows.select("key", "value").unionByName(kept)
+
+
 __all__ = [
     "ENTRY_COLUMNS",
     "history_store_drift",
+    "merge_entries",
     "migrate_store_values",
     "non_record_keys",
     "parse_store_snapshot",

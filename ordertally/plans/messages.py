@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertally.functions.timecols import utc_second
-from ordertally.operators import batch_stats, decode, encode, ledger, messages, profiling, results, store, topic_health
+from ordertally.operators import applied, batch_stats, decode, encode, ledger, messages, profiling, results, revisions, store, topic_health
+from ordertally.session import materialize
 from ordertally.sources import feeds, tables
 
 BATCH_COLUMNS = ["batch_start"]
@@ -277,3 +278,32 @@ def quarantine_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decoded.where(F.col("reject_reason").isNotNull()).select(
         "partition", "offset", "arrival", F.col("raw_key").alias("key"), F.col("raw_value").alias("value"), "reject_reason"
     )
+
+
+def ledger_changes_late(spark: SparkSession, tables_dir: str, group_id: str = "totals-job") -> DataFrame:
+    """Messages that the ledger received after it had applied a newer version of their order."""
+    commits = tables.offset_commits(spark, tables_dir)
+    return applied.changes_applied_late(applied.with_applied_at(_accepted(spark, tables_dir), commits, group_id))
+
+
+def store_version_history(spark: SparkSession, tables_dir: str, group_id: str = "totals-job") -> DataFrame:
+    """Every commit of the current-order store with the totals it carried."""
+    commits = tables.offset_commits(spark, tables_dir)
+    return applied.version_history(
+        applied.with_applied_at(_accepted(spark, tables_dir), commits, group_id), commits, group_id
+    )
+
+
+def stale_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Producer retries that arrived after a newer version and put their order back to an older one."""
+    decoded = decode.accepted(decode.decode_envelopes(tables.read_table(spark, tables_dir, "order_messages")))
+    found = decoded.select(
+        "partition", "offset", "id", "revenue", "revenue_counted", F.unix_micros("arrival").alias("_arrival_us"),
+        revisions.delivery_digest(F.col("key"), F.col("value")).alias("delivery"),
+    )
+    return revisions.stale_redeliveries(materialize(found.distinct(), "deliveries"))
+
+
+def cohort_revenue_development(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the revenue of the orders first seen on each day develops as revisions arrive."""
+    return revisions.cohort_revenue_development(_accepted(spark, tables_dir))

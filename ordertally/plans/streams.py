@@ -235,22 +235,54 @@ def route_uncounted(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def store_entries(spark: SparkSession, tables_dir: str, prefix: str = "") -> DataFrame:
-    """Current orders as store rows, written to a new version of a key-value store table."""
-    rows = history_plans.store_entries(spark, tables_dir, prefix)
-    VersionedTable(spark, scratch_path(spark, "kv-store")).commit(rows, 0)
+def _merge_into_store(spark: SparkSession, tables_dir: str, rows: DataFrame, path: str | None, batch_id: int) -> None:
+    """Write rows into the key-value store at ``path``, which starts as the store snapshot."""
+    target = VersionedTable(spark, path or scratch_path(spark, "kv-store"))
+    if target.commit_for_batch(batch_id) is None:
+        current = tables.store_snapshot(spark, tables_dir) if target.latest() is None else target.read("key string, value string")
+        target.commit(store.merge_entries(current, rows), batch_id)
+
+
+def store_entries(
+    spark: SparkSession, tables_dir: str, prefix: str = "", store_path: str | None = None, batch_id: int = 0
+) -> DataFrame:
+    """Current orders as store rows, written into the store over existing keys."""
+    rows = materialize(history_plans.store_entries(spark, tables_dir, prefix), "store-rows")
+    _merge_into_store(spark, tables_dir, rows, store_path, batch_id)
     return rows
 
 
-def upsert_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge landed orders into the store's current orders and commit the merged store as a new version."""
-    merged = history_plans.upsert_orders(spark, tables_dir)
-    target = VersionedTable(spark, scratch_path(spark, "order-store"))
-    if target.commit_for_batch(0) is None:
-        target.commit(merged, 0)
+def upsert_orders(spark: SparkSession, tables_dir: str, store_path: str | None = None, batch_id: int = 0) -> DataFrame:
+    """Merge landed orders into the store's current orders; the store keeps all its other keys.
+
+    Merging the same batch id into the same store again changes nothing.
+    """
+    merged = materialize(history_plans.upsert_orders(spark, tables_dir), "merged-orders")
+    rows = store.stored_entry_payloads(merged.where(F.col("source") == "batch"))
+    _merge_into_store(spark, tables_dir, rows, store_path, batch_id)
     return merged
 
 
+def store_after_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole store that the totals job and the relay job leave behind after the order stream."""
+    totals_job = run_revision_ledger(spark, tables_dir)
+    relay = OrderRelay(spark, scratch_path(spark, "order-relay"), tables.store_snapshot(spark, tables_dir))
+    _run(spark, _order_stream(spark, tables_dir), relay, "order-relay", relay.out)
+    streamed = totals_job.current_orders().where(F.col("_arrival_us").isNotNull())
+    with_orders = store.merge_entries(relay.store_entries(), store.stored_entry_payloads(streamed))
+    return store.merge_entries(with_orders, _totals_entries(totals_job.totals()))
+
+
+def _totals_entries(totals: DataFrame) -> DataFrame:
+    """Totals (one row) as the two store entries that save them."""
+    return totals.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit(store.TOTAL_ORDERS_KEY).alias("key"), F.col("total_orders").cast("string").alias("value")),
+                F.struct(F.lit(store.TOTAL_REVENUE_KEY).alias("key"), F.col("total_revenue").cast("string").alias("value")),
+            )
+        ).alias("kv")
+    ).select("kv.key", "kv.value")
 
 
 def decode_orders(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
@@ -295,14 +327,7 @@ def migrate_store_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 def apply_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New saved totals from the landed deltas, saved as the store's totals keys."""
     totals = materialize(history_plans.apply_deltas(spark, tables_dir), "new-totals")
-    saved = totals.select(
-        F.explode(
-            F.array(
-                F.struct(F.lit(store.TOTAL_ORDERS_KEY).alias("key"), F.col("total_orders").cast("string").alias("value")),
-                F.struct(F.lit(store.TOTAL_REVENUE_KEY).alias("key"), F.col("total_revenue").cast("string").alias("value")),
-            )
-        ).alias("kv")
-    ).select("kv.key", "kv.value")
+    saved = _totals_entries(totals)
     VersionedTable(spark, scratch_path(spark, "saved-totals")).commit(saved, 0)
     return totals
 

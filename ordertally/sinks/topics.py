@@ -65,6 +65,24 @@ def kafka_available(spark) -> bool:
         return False
 
 
+def in_key_order(messages: DataFrame, key: Column, value: Column, order: list[Column]) -> DataFrame:
+    """Rows for the Kafka sink: all messages of a key in one task, in the given order.
+
+    The broker keeps the order in which one writer sends, so each key's
+    messages stay in sequence. Messages without a key form one sequence.
+    """
+    names = [f"_order{i}" for i in range(len(order))]
+    return (
+        messages.select(
+            key.cast("binary").alias("key"), value.cast("binary").alias("value"),
+            *[column.alias(name) for column, name in zip(order, names)],
+        )
+        .repartition("key")
+        .sortWithinPartitions(*names)
+        .select("key", "value")
+    )
+
+
 def publish(
     messages: DataFrame,
     location: str,
@@ -84,7 +102,7 @@ def publish(
     spark = messages.sparkSession
     if kafka_options is not None:
         (
-            messages.select(key.cast("binary").alias("key"), value.cast("binary").alias("value"))
+            in_key_order(messages, key, value, order)
             .write.format("kafka")
             .options(**kafka_options)
             .option("topic", topic)
