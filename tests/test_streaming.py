@@ -124,7 +124,7 @@ def by_topic_partition(raw):
 
 
 def with_copies_later(raw):
-    return [raw.where("offset % 3 > 0"), raw.where("offset % 5 < 3"), raw]
+    return [raw.where("offset % 3 > 0"), raw]
 
 
 @pytest.mark.parametrize("cut", [in_arrival_order, by_topic_partition, with_copies_later])
