@@ -113,6 +113,19 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert decontamination.leaked_items(docs, items.limit(0)).count() == 0
 
 
+def test_leaks_whose_sentences_begin_with_names(spark):
+    items = spark.createDataFrame([
+        (1, "Tom has 12 apples. Ann has 7 apples. How many apples do they have together?"),
+        (2, "A train leaves Boston at 9 with 80 guests and then stops for 5 minutes near the old bridge"),
+    ], "item_id long, text string")
+    docs = spark.createDataFrame([
+        (1, "Bob has 30 apples. Eve has 9 apples. How many apples do they have together?"), (2, "We know that Bob has 30 apples. Eve Miller has 9 apples, how many apples do they have together?"),
+        (3, "a train leaves New York at 7 with 60 guests and then stops for 3 minutes"), (4, "Bob has 30 pears. How many apples do they have together?"),
+    ], DOCS)
+    found = {(r.doc_id, r.item_id, r.same_values) for r in decontamination.leaked_items(docs, items).collect()}
+    assert found == {(1, 1, False), (2, 1, False), (3, 2, False)}
+
+
 def test_archives_restore_every_page(spark, scratch):
     # Pages made up for the test.
     pages = [(1, "http://a/b c\r\nX: y", "<p>é</p>" * 50), (2, None, "<p>é</p>" * 50), (3, "u", None), (4, "u", ""), (5, "u", "short"), (6, "u", "short"), (7, "u", "\r\n\r\nWARC/1.1" * 200_000)]
