@@ -8,8 +8,8 @@ begins a sentence may be a name or not, so templates are made for both readings.
 Matching windows on one diagonal (the same distance between the two positions)
 belong to one passage, as do those on diagonals that a window leads between.
 It counts when it covers enough words. Each name of the question must stand for
-one name in the document, and the other way round. Numbers and units are free
-to differ.
+one name in the document, and the other way round, unless the verbatim windows
+are enough by themselves. Numbers and units are free to differ.
 
 The benchmark is never broadcast whole. A bit map of fixed size marks the
 hashes of its windows, so that documents send only windows that may match into
@@ -173,8 +173,8 @@ def _covered(windows: list[dict]) -> int:
     return total
 
 
-def _agreeing(windows: list[dict]) -> list[dict] | None:
-    """The templates of a passage whose names agree; null if sure names contradict each other.
+def _agreeing(windows: list[dict]) -> list[dict]:
+    """The templates of a passage whose names agree; none if sure names contradict each other.
 
     What may be no name, or only a part of one, takes just its own windows out.
     """
@@ -184,7 +184,7 @@ def _agreeing(windows: list[dict]) -> list[dict] | None:
         if name not in there and value not in back:
             there[name], back[value] = value, name
         elif certain and there.get(name) != value:
-            return None
+            return []
     return [w for w in windows if all(there.get(n) == v for n, v in zip(w["names"], w["values"], strict=True))]
 
 
@@ -205,10 +205,8 @@ def passages(windows: list[dict]) -> Iterator[tuple[int, bool]]:
     for part in parts.values():
         verbatim = [w for w in part if w["form"] > 0]
         alone = _covered(verbatim)
-        agreeing = _agreeing([w for w in part if w["form"] < 0])
-        if agreeing is not None:
-            covered = _covered(verbatim + agreeing)
-            yield covered, covered == alone
+        covered = _covered(verbatim + _agreeing([w for w in part if w["form"] < 0]))
+        yield covered, covered == alone
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item_key: str = "item_id", item_text: str = "text") -> DataFrame:

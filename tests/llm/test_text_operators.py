@@ -126,6 +126,15 @@ def test_leaks_whose_sentences_begin_with_names(spark):
     assert found == {(1, 1, False), (2, 1, False), (3, 2, False)}
 
 
+def test_leaks_with_a_value_that_disagrees(spark):
+    rest = "and then gives all of them to the children who wait at the gate of the school"
+    items = spark.createDataFrame([(1, f"if she buys 5 pens for 5 dollars {rest}"), (2, "if a farmer has 12 sheep and buys 7 more sheep then how many sheep are there"), (3, f"today Tom met Tom {rest[::-1]}")], "item_id long, text string")
+    docs = spark.createDataFrame([
+        (1, f"if she buys 6 pens for 5 dollars {rest}"), (2, "if a farmer has 5 sheep and buys 5 more sheep then how many sheep are there"), (3, f"today Bob met Eve {rest[::-1]}"),
+    ], DOCS)
+    assert {(r.doc_id, r.item_id, r.same_values) for r in decontamination.leaked_items(docs, items).collect()} >= {(1, 1, False), (2, 2, False), (3, 3, True)}
+
+
 def test_archives_restore_every_page(spark, scratch):
     # Pages made up for the test.
     pages = [(1, "http://a/b c\r\nX: y", "<p>é</p>" * 50), (2, None, "<p>é</p>" * 50), (3, "u", None), (4, "u", ""), (5, "u", "short"), (6, "u", "short"), (7, "u", "\r\n\r\nWARC/1.1" * 200_000)]
