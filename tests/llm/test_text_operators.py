@@ -191,6 +191,15 @@ def test_loose_personal_data_is_added(spark):
     assert found[900] == found[901] == found[903] == []
 
 
+def test_loose_personal_data_as_common_as_strict(spark):
+    # Numbers and addresses made up for the test.
+    strict = [f"+1 (212) 555-{1000 + k}" if k % 2 else f"ann{k}@mail.example.com" for k in range(300)]
+    loose = [f"(212) 555-{2000 + k}" if k % 2 else f"bob{k} (at) mail.example.com" for k in range(300)]
+    docs = spark.createDataFrame([(k, f"{words(k, 9)} {found} {words(k + 1, 9)}") for k, found in enumerate(strict + loose)], DOCS)
+    found = {r.doc_id: [(f.kind, f.strict) for f in r.found] for r in pii.find_personal_data(docs, pii.fit_detector(docs)).collect()}
+    assert all(found[k] == [("phone" if k % 2 else "email", k < 300)] for k in range(600))
+
+
 def test_languages_on_held_out_texts(spark):
     sounds = {"aa": ["ka", "ti", "no"], "bb": ["schr", "ung", "ei"], "cc": ["ção", "lh", "ou"]}
     text = lambda lang, seed: " ".join("".join(random.Random(seed * 100 + k).choices(sounds[lang], k=3)) for k in range(12))
