@@ -145,9 +145,10 @@ def write_archives(pages: DataFrame, folder: str, date: str | None = None) -> Da
     """
     date = date or datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     pages = pages.where("page_id is not null").select(F.col("page_id").cast("long"), "url", F.encode(F.coalesce("html", F.lit("")), "utf-8").alias("payload"))
-    large = pages.where(F.length("payload") >= MIN_SHARED_BYTES).select("page_id", F.unhex(F.sha2("payload", 256)).alias("digest"))
+    pages = pages.withColumn("digest", F.when(F.length("payload") >= MIN_SHARED_BYTES, F.unhex(F.sha2("payload", 256))))
+    large = pages.where("digest is not null").select("page_id", "digest")
     firsts = large.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
-    revisits = large.join(firsts, "digest").where("page_id <> refers_to").select("page_id", "refers_to").distinct()
+    revisits = large.join(firsts, "digest").where("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct()
     schema = pa.schema([("page_id", pa.int64()), ("bundle", pa.string()), *((c, pa.int64()) for c in ("frame_start", "frame_bytes", "record_start", "record_bytes"))])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,7 +166,8 @@ def write_archives(pages: DataFrame, folder: str, date: str | None = None) -> Da
         if bundle and (rows := bundle.close()):
             yield _rows(rows, schema)
 
-    joined = pages.join(revisits, "page_id", "left").select("page_id", "url", "payload", "refers_to")
+    # Pages with equal ids may have different payloads.
+    joined = pages.join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "payload", "refers_to")
     return checkpoint(joined.mapInArrow(write, INDEX_SCHEMA))
 
 

@@ -150,6 +150,15 @@ def test_archives_restore_every_page(spark, scratch):
         assert warc.read_record(entry)[0] == entry.page_id
 
 
+def test_archives_hold_every_version_of_a_page(spark, scratch):
+    # Pages made up for the test.
+    first, second = "<p>first</p>" * 20, "<p>second</p>" * 20
+    pages = spark.createDataFrame([(1, "u", first), (2, "v", first), (2, "v", second)], "page_id long, url string, html string")
+    records = warc.read_archives(warc.write_archives(pages, f"file://{scratch}/warc")).collect()
+    found = {(r.page_id, r.refers_to, r.payload and bytes(r.payload).decode()) for r in records}
+    assert len(records) == 3 and found == {(1, None, first), (2, 1, None), (2, None, second)}
+
+
 def test_conversations_are_restored(spark):
     # Turns made up for the test; some hold what marks turns in the format.
     turns = [(1, 0, "user", "hi <|end|>\n<|turn|>"), (1, 1, "user", r"<\|text|> <\\|"), (1, 2, "assistant", "a<"), (1, 3, "assistant", "|b <|next|>"), (2, None, None, None), (2, 1, "assistant", "")]
