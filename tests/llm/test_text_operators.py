@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ordertally.llm import chat, decontamination, language, line_dedup, pii, search, simhash, tokenization, toxicity, warc
 from ordertally.llm.graph import connected_components
 
@@ -264,6 +265,20 @@ def test_search_matches_brute_force(docs, monkeypatch):
         assert found.get(query, []) == [(k, -s) for s, k in best]
 
 
+def test_pipeline_keeps_one_row_of_each_group(spark):
+    same, other, alone = words(1, 40), words(2, 40), words(3, 40)
+    rows = [(5, same), (5, same), (7, same), (None, same), (None, other), (None, other), (None, alone), (5, words(4, 40))]
+    kept = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, DOCS).repartition(3), "")
+    assert Counter(map(tuple, kept.collect())) == Counter([(5, same), (None, other), (None, alone), rows[-1]])
+
+
+def test_pipeline_drops_leaks_by_text(spark, scratch):
+    spark.createDataFrame([(1, words(1, 40))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(None, words(1, 40)), (None, words(2, 40)), (3, words(1, 40)), (3, words(3, 40)), (4, None)]
+    kept = corpus_pipeline.without_benchmark_items(spark, spark.createDataFrame(rows, DOCS), scratch)
+    assert set(map(tuple, kept.collect())) == {rows[1], rows[3], rows[4]}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     for made in (simhash.near_duplicates(none), line_dedup.drop_repeated_lines(none), search.top_documents(none, none), pii.find_personal_data(none, pii.fit_detector(none)), tokenization.encode_texts(none, VOCABULARY)):
