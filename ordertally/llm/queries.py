@@ -10,17 +10,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordertally.llm.alignment import align_tokens, link_counts, rate_links
 from ordertally.llm.common import held_out, read_table
 from ordertally.llm.decontamination import leaked_items
+from ordertally.llm.jaccard import similar_texts
 from ordertally.llm.language import fit_languages, identify_languages
 from ordertally.llm.line_dedup import drop_repeated_lines
 from ordertally.llm.pii import KINDS, find_personal_data, fit_detector
 from ordertally.llm.search import top_documents
+from ordertally.llm.signatures import rank_documents
 from ordertally.llm.simhash import near_duplicates
 from ordertally.llm.tokenization import decode_tokens, encode_texts, token_count
 from ordertally.llm.toxicity import fit_toxicity, score_toxicity
 from ordertally.llm.warc import read_archives, write_archives
-from ordertally.session import scratch_path
+from ordertally.session import materialize, scratch_path
 
 #: Documents with at least this probability of being toxic count as toxic.
 TOXIC_FROM = 0.7
@@ -86,3 +89,29 @@ def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Search all documents with the whole text of every twentieth one; give the ten best, itself included."""
     docs = read_table(spark, tables, "documents")
     return top_documents(docs.where("doc_id % 20 = 0"), docs)
+
+
+def documents_by_shared_shingles(spark: SparkSession, tables: str) -> DataFrame:
+    """Count every document's shingles and name the group of documents that share most of theirs."""
+    return similar_texts(read_table(spark, tables, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """Align two tokenizers over every document, and rate each document's links by how common their pairs of tokens are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    aligned = align_tokens(docs, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    groups = F.col("alignment.groups")
+    counts = F.when(groups == "", 0).otherwise(F.length(groups) - F.length(F.replace(groups, F.lit(";"))) + 1).cast("long")
+    kept = aligned.select(
+        "doc_id", "alignment.n_a", "alignment.n_b", counts.alias("n_groups"), F.when(groups == "", "").otherwise(F.sha2(groups, 256)).alias("groups_sha256"), "alignment.links",
+    )
+    stored = materialize(kept, "aligned-tokens")
+    rated = rate_links(stored, link_counts(stored))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "rated.n_links", "rated.n_best", "rated.count_sum", "groups_sha256")
+
+
+def documents_for_benchmark_items(spark: SparkSession, tables: str) -> DataFrame:
+    """Rank all documents for every benchmark item and give the ten best."""
+    found = rank_documents(read_table(spark, tables, "benchmark"), read_table(spark, tables, "documents"))
+    return found.select(F.col("query").alias("item_id"), "rank", F.col("key").alias("doc_id"), "score")
