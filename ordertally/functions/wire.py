@@ -8,7 +8,7 @@ Python per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertally.functions.timecols import format_wire_time
@@ -30,16 +30,30 @@ def utf8_text_lenient(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+# A JSON object without inner objects, lists or braces: nothing can follow it unnoticed.
+FLAT_OBJECT = r"^\s*\{[^{}\[\]]*\}\s*\z"
+
+
+def keep_last_fields(spark: SparkSession) -> None:
+    """Let JSON objects repeat a field name in this session; the last value holds, as in most JSON readers.
+
+    Spark's VARIANT parser otherwise rejects the whole object.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_document(text: Column) -> Column:
-    """VARIANT of a text that holds exactly one JSON value, else NULL (also when an object repeats a field name).
+    """VARIANT of a text that holds exactly one JSON value, else NULL.
 
-    Spark's parser ignores whatever follows the first value. No text but a
-    single value is valid both as the only element of an array and as the only
-    member of an object.
+    Spark's parser ignores whatever follows the first value. A flat object
+    leaves no room for more, so it is parsed once. No other text but a single
+    value is valid both as the only element of an array and as the only member
+    of an object.
     """
     element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    return F.when(element.isNotNull() & member.isNotNull(), F.try_variant_get(element, "$[0]", "variant"))
+    single = F.when(element.isNotNull() & member.isNotNull(), F.try_variant_get(element, "$[0]", "variant"))
+    return F.when(text.rlike(FLAT_OBJECT), F.try_parse_json(text)).otherwise(single)
 
 
 def parse_object(text: Column) -> Column:
@@ -105,15 +119,19 @@ def flag_text_value(text: Column) -> Column:
 def id_value(f: Column, text: Column) -> Column:
     """Order id text: a JSON string kept exactly, or a JSON integer as decimal text; else NULL.
 
-    ``text`` is the id as written, which tells a long integer from a number with a point.
+    ``text`` is the id as written. It is read only for numbers beyond 64 bits, to tell a long integer from other numbers.
     """
     t = json_type(f)
-    return F.when(
-        (t == "STRING") | t.isin(*_INTEGER_TYPES) | (t.startswith("DECIMAL") & text.rlike(INTEGER_TEXT)),
-        F.try_variant_get(f, "$", "string"),
+    return F.when((t == "STRING") | t.isin(*_INTEGER_TYPES), F.try_variant_get(f, "$", "string")).when(
+        (t.startswith("DECIMAL") | (t == "DOUBLE")) & text.rlike(INTEGER_TEXT), text
     )
 
 
+def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """``df`` with more columns that later filters and projections read instead of evaluating them again."""
+    return df.select("*", F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))))
+
+
 def whole_number_value(f: Column) -> Column:
     """A JSON number or numeric string holding a whole value ('1234.0' gives 1234), as BIGINT."""
     t = json_type(f)

@@ -13,7 +13,7 @@ Every envelope yields exactly one row. The first failing check names the
 Accepted rows have a NULL reason; rejected rows have NULL order fields. The
 event time is the ``timestamp`` field when it is exactly a valid
 'YYYY-MM-DD HH:MM:SS', else NULL, since no total depends on it. Other fields
-are ignored. All of it runs as JVM expressions over Spark's VARIANT type.
+are ignored; of a repeated field the last one holds. All of it runs as JVM expressions over Spark's VARIANT type.
 """
 
 from __future__ import annotations
@@ -45,17 +45,17 @@ class RejectedMessageError(ValueError):
 
 def decode_envelopes(envelopes: DataFrame) -> DataFrame:
     """Decode envelopes, keeping the raw key, value and topic next to the decoded columns."""
-    staged = envelopes.select(
-        "key", "value", "topic", "partition", "offset", F.col("timestamp").alias("arrival"),
-        wire.utf8_text(F.col("value")).alias("_text"), wire.parse_object(wire.utf8_text(F.col("value"))).alias("_doc"),
+    wire.keep_last_fields(envelopes.sparkSession)
+    texts = envelopes.select(
+        "key", "value", "topic", "partition", "offset", F.col("timestamp").alias("arrival"), wire.utf8_text(F.col("value")).alias("_text")
     )
     doc = F.col("_doc")
-    typed = staged.select(
-        "key", "value", "topic", "partition", "offset", "arrival", "_doc",
-        wire.id_value(wire.field(doc, "id"), F.get_json_object("_text", "$.id")).alias("_id"),
-        wire.integer_field(doc, "revenue").alias("_revenue"),
-        wire.flag_text_value(wire.field_text(doc, "revenue_counted")).alias("_flag"),
-        parse_wire_time(wire.field_text(doc, "timestamp")).alias("_time"),
+    typed = wire.computed_once(
+        wire.computed_once(texts, _doc=wire.parse_object(F.col("_text"))),
+        _id=wire.id_value(wire.field(doc, "id"), F.get_json_object("_text", "$.id")),
+        _revenue=wire.integer_field(doc, "revenue"),
+        _flag=wire.flag_text_value(wire.field_text(doc, "revenue_counted")),
+        _time=parse_wire_time(wire.field_text(doc, "timestamp")),
     )
     reason = (
         F.when(F.col("_doc").isNull(), F.lit("corrupt_message"))
@@ -116,6 +116,7 @@ def quarantine(decoded: DataFrame) -> DataFrame:
 
 def project_revenue(envelopes: DataFrame) -> DataFrame:
     """Revenue field of every envelope that holds a JSON object, whatever the other fields hold."""
+    wire.keep_last_fields(envelopes.sparkSession)
     doc = envelopes.select(
         "partition", "offset", wire.parse_object(wire.utf8_text(F.col("value"))).alias("_doc")
     ).where(F.col("_doc").isNotNull())

@@ -24,6 +24,7 @@ def reject_summary(decoded: DataFrame) -> DataFrame:
 
 def payload_field_census(envelopes: DataFrame) -> DataFrame:
     """Top-level fields of JSON-object payloads and the JSON types of their values."""
+    wire.keep_last_fields(envelopes.sparkSession)
     docs = envelopes.select(wire.parse_object(wire.utf8_text(F.col("value"))).alias("_doc")).where(
         F.col("_doc").isNotNull()
     )

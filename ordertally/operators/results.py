@@ -27,6 +27,7 @@ def classify_results(envelopes: DataFrame) -> DataFrame:
     else 'unknown'. Totals accept JSON numbers and numeric strings holding
     whole values.
     """
+    wire.keep_last_fields(envelopes.sparkSession)
     texts = envelopes.select(
         "partition", "offset", F.col("timestamp").alias("arrival"), wire.utf8_text(F.col("value")).alias("text")
     )

@@ -54,6 +54,13 @@ CASES = [
     ("id null", with_changes(id=None), (None, None, None, "missing_id")),
     ("id empty", with_changes(id=""), (None, None, None, "missing_id")),
     ("id checked before revenue", with_changes(id="", revenue="abc"), (None, None, None, "missing_id")),
+    ("other field repeated", b'{"x": 1, "id": "42", "x": 2, "revenue": 1250, "revenue_counted": true}', ("42", 1250, True, None)),
+    ("last value of a repeated field", b'{"id": "1", "revenue": 1250, "revenue_counted": true, "id": "42"}', ("42", 1250, True, None)),
+    ("repeated field within a field", b'{"x": {"y": 1, "y": [2]}, "id": "42", "revenue": 1250, "revenue_counted": true}', ("42", 1250, True, None)),
+    ("id of 41 digits", b'{"id": ' + b"1234567890" * 4 + b'1, "revenue": 1250, "revenue_counted": true}', ("1234567890" * 4 + "1", 1250, True, None)),
+    ("id of 20 digits", b'{"id": 12345678901234567890, "revenue": 1250, "revenue_counted": true}', ("12345678901234567890", 1250, True, None)),
+    ("id with a point", b'{"id": 12.5, "revenue": 1250, "revenue_counted": true}', (None, None, None, "missing_id")),
+    ("two flat objects", b'{"id": "42"} {"id": "43"}', (None, None, None, "corrupt_message")),
     ("revenue checked before flag", with_changes(revenue="abc", revenue_counted="yes"), (None, None, None, "bad_revenue")),
     ("timestamp missing", with_changes(timestamp=...), ("42", 1250, True, None)),
     ("extra field", with_changes(note="x" * 500), ("42", 1250, True, None)),

@@ -34,7 +34,7 @@ def test_topic_in_part_files_gives_the_same_rows(spark, data_dir, scratch, query
     (' {"id": "1", "revenue": "7", "revenue_counted": true} \n', None, "1", 7),
     ('{"id": "1", "revenue": "7", "revenue_counted": true} {"id": "2"}', "corrupt_message", None, None),
     ('{"id": "1", "revenue": "7", "revenue_counted": true}}', "corrupt_message", None, None),
-    ('{"id": "1", "id": "2", "revenue": "7", "revenue_counted": true}', "corrupt_message", None, None),
+    ('{"id": "1", "id": "2", "revenue": "7", "revenue_counted": true}', None, "2", 7),
     ("[1]", "corrupt_message", None, None),
     ("", "corrupt_message", None, None),
 ])
