@@ -12,23 +12,26 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordertally.functions.timecols import format_utc_second
-from ordertally.operators import decode, ledger, store
+from ordertally.functions import wire
+from ordertally.functions.timecols import format_utc_second, parse_wire_time
+from ordertally.operators import batch_stats, decode, ledger, store
 from ordertally.operators.messages import land_decoded
 from ordertally.plans import history as history_plans
 from ordertally.plans import messages as message_plans
 from ordertally.session import materialize, scratch_path
-from ordertally.sinks import text, topics
+from ordertally.sinks import files, text, topics
 from ordertally.sinks.store import VersionedTable
 from ordertally.sources import tables
 from ordertally.sources import topics as topic_sources
 from ordertally.sinks.console import print_rows
 from ordertally.streaming.jobs import BatchAnalytics, BatchHeads, CallerJob, EnvelopeLanding, OrderRelay, ResultConsumer
 from ordertally.streaming.ledger import RevisionLedger
-from ordertally.streaming.runner import run_to_end
+from ordertally.streaming.runner import finish, run_to_end
+from ordertally.streaming.runner import for_each_batch as start_batches
+from ordertally.streaming.state import VERSION_SCHEMA, current_versions, running_totals, stream_versions, version_changes
 
 def _order_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic_sources.read_replay(spark, tables.table_path(tables_dir, "order_messages"))
@@ -41,63 +44,123 @@ def _run(spark: SparkSession, stream: DataFrame, job, name: str, out: str) -> No
 # -- the ledger ---------------------------------------------------------------
 
 
-def run_revision_ledger(spark: SparkSession, tables_dir: str, with_store: bool = True, out: str | None = None) -> RevisionLedger:
-    """Replay the order topic through the revision ledger, seeded from the store snapshot or empty."""
-    out = out or scratch_path(spark, "revision-ledger")
-    if with_store:
-        snapshot = tables.store_snapshot(spark, tables_dir)
-        job = RevisionLedger(
-            spark, out,
-            initial_entries=store.totals_entries(store.parse_store_snapshot(snapshot)),
-            seed_totals=store.seed_totals(snapshot),
-        )
-    else:
-        job = RevisionLedger(spark, out)
-    job.start()
-    _run(spark, _order_stream(spark, tables_dir), job, "revision-ledger", out)
+def run_revision_ledger(
+    spark: SparkSession, tables_dir: str, initial_entries: DataFrame | None = None, seed_totals: DataFrame | None = None
+) -> RevisionLedger:
+    """Replay the order topic through the revision ledger, from an empty store unless entries and totals are given."""
+    job = RevisionLedger(spark, scratch_path(spark, "revision-ledger"), initial_entries, seed_totals)
+    finish(job.follow(_order_stream(spark, tables_dir), available_now=True))
     return job
 
 
+def _ledger_on_store(spark: SparkSession, tables_dir: str) -> RevisionLedger:
+    """The revision ledger after the whole order topic, started from the store snapshot."""
+    snapshot = tables.store_snapshot(spark, tables_dir)
+    return run_revision_ledger(
+        spark, tables_dir, store.totals_entries(store.parse_store_snapshot(snapshot)), store.seed_totals(snapshot)
+    )
+
+
 def revision_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The deployed ledger: all-time totals after each one-second batch of the order stream."""
-    return run_revision_ledger(spark, tables_dir).batch_totals()
+    """The deployed ledger: all-time totals after each one-second batch of the order stream.
+
+    Rejected messages are quarantined, and the store with the merged orders and totals is saved.
+    """
+    job = _ledger_on_store(spark, tables_dir)
+    finish(job.quarantine_rejects(_order_stream(spark, tables_dir), available_now=True))
+    orders = store.stored_entry_payloads(job.current_orders())
+    merged = store.merge_entries(tables.store_snapshot(spark, tables_dir), orders)
+    store.merge_entries(merged, _totals_entries(job.totals())).write.parquet(f"{job.out}/store")
+    return job.batch_totals()
 
 
 def stream_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create/update rows with signed deltas per message, from the ledger stream with an empty store."""
-    return run_revision_ledger(spark, tables_dir, with_store=False).changes().select(
+    return run_revision_ledger(spark, tables_dir).changes().select(
         "partition", "offset", "id", "change", "orders_delta", "revenue_delta"
     )
 
 
+def _kept_per_batch(rows: DataFrame, mode: str, name: str, schema: str) -> DataFrame:
+    """Run a streaming aggregate to the end of its source, keep what each micro-batch gives, and return it with ``micro_batch``."""
+    out = scratch_path(rows.sparkSession, name)
+    # A repeated micro-batch overwrites its own folder.
+    keep = lambda batch, number: batch.write.mode("overwrite").parquet(f"{out}/rows/micro_batch={number}")
+    finish(start_batches(rows, keep, f"{out}/_checkpoint", available_now=True, output_mode=mode))
+    if not files.exists(rows.sparkSession, f"{out}/rows"):
+        return rows.sparkSession.createDataFrame([], schema + ", micro_batch int")
+    return rows.sparkSession.read.schema(schema + ", micro_batch int").parquet(f"{out}/rows")
+
+
 def stream_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The all-time totals the ledger stream holds after the whole topic, from an empty store."""
-    return run_revision_ledger(spark, tables_dir, with_store=False).totals()
+    """The all-time totals after the whole topic: a streaming sum over the changes that each order's state gives."""
+    totals = running_totals(version_changes(stream_versions(_order_stream(spark, tables_dir))))
+    names = ("total_orders", "total_revenue")
+    kept = _kept_per_batch(totals, "complete", "stream-totals", "total_orders bigint, total_revenue bigint")
+    return kept.agg(*(F.coalesce(F.max_by(c, "micro_batch"), F.lit(0)).alias(c) for c in names))
 
 
 def stream_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current-order table the ledger stream maintains, from an empty store."""
-    return run_revision_ledger(spark, tables_dir, with_store=False).current_orders().select(
-        "id", "partition", "offset", "revenue", "revenue_counted", "event_time"
+    """The current version of every order. Each micro-batch writes only the orders that it changed."""
+    latest = current_versions(stream_versions(_order_stream(spark, tables_dir)))
+    kept = _kept_per_batch(latest, "update", "stream-latest", VERSION_SCHEMA)
+    newest = Window.partitionBy("id").orderBy(F.desc("micro_batch"))
+    return kept.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1").select(
+        "id", "partition", "offset", "revenue", "revenue_counted", parse_wire_time(F.col("event_text")).alias("event_time")
     )
 
 
 def backfill_then_follow(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay landed history into the current-order table, then follow the order stream from it.
+    """Replay landed history into the ledger's starting state, then follow the order stream from it.
 
     The history's latest versions become the ledger's starting state, with
     their totals; the stream then continues from the first message, so no
     version is skipped or applied twice at the switch.
     """
-    out = scratch_path(spark, "backfill")
     current = ledger.latest_orders(tables.order_history(spark, tables_dir)).select(
         "id", "revenue", "revenue_counted", F.col("event_time").alias("stored_time")
     )
-    start_totals = ledger.totals_of(current)
-    job = RevisionLedger(spark, out, initial_entries=current, seed_totals=start_totals)
-    job.start()
-    _run(spark, _order_stream(spark, tables_dir), job, "backfill", out)
-    return job.totals()
+    return run_revision_ledger(spark, tables_dir, current, ledger.totals_of(current)).totals()
+
+
+def store_after_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole store that the totals job and the relay job leave behind after the order stream.
+
+    Both jobs' entries and the totals come from the same committed changes of
+    one decoded stream, so orders and totals always agree. Where a key is due
+    to several rules, the totals win, then the key that is an order's id.
+    """
+    job = _ledger_on_store(spark, tables_dir)
+    own = store.stored_entry_payloads(job.current_orders())
+    relayed = own.withColumn("key", F.concat(F.lit(store.RELAY_PREFIX), "key"))
+    merged = store.merge_entries(tables.store_snapshot(spark, tables_dir), relayed)
+    for rows in (own, _totals_entries(job.totals())):
+        merged = store.merge_entries(merged, rows)
+    return materialize(merged, "shared-store")
+
+
+def result_topic_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish what the three jobs report as one feed on the result topic: order ids, batch revenue and all-time totals.
+
+    All of it comes from the ledger's committed changes, once the stream has
+    caught up, so every second is complete when it is announced. Messages have
+    no key. Within a second, ids come first, in arrival order.
+    """
+    job = _ledger_on_store(spark, tables_dir)
+    changes = materialize(job.changes(), "applied-changes")
+    no_order = [F.lit(0).cast(kind).alias(name) for name, kind in (("_arrival_us", "bigint"), ("partition", "int"), ("offset", "bigint"))]
+    ids = changes.select("batch_start", F.lit("id").alias("kind"), wire.json_quote(F.col("id")).alias("payload"), "_arrival_us", "partition", "offset")
+    revenue = batch_stats.batch_revenue_messages(changes).select("batch_start", F.lit("batch_revenue").alias("kind"), "payload", *no_order)
+    totals = job.batch_totals().select(
+        "batch_start", F.lit("totals").alias("kind"), wire.totals_payload(F.col("total_orders"), F.col("total_revenue")).alias("payload"), *no_order
+    )
+    feed = materialize(ids.unionByName(revenue).unionByName(totals), "result-feed")
+    rank = F.when(F.col("kind") == "id", 0).when(F.col("kind") == "batch_revenue", 1).otherwise(2)
+    topics.publish(
+        feed, f"{job.out}/feed", "order-results", F.lit(None).cast("binary"), F.col("payload"),
+        [F.unix_seconds("batch_start"), rank, F.col("_arrival_us"), F.col("partition"), F.col("offset"), F.col("payload")], 1,
+    )
+    return feed.select("batch_start", "kind", "payload")
 
 
 # -- other jobs ----------------------------------------------------------------
@@ -263,16 +326,6 @@ def upsert_orders(spark: SparkSession, tables_dir: str, store_path: str | None =
     return merged
 
 
-def store_after_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole store that the totals job and the relay job leave behind after the order stream."""
-    totals_job = run_revision_ledger(spark, tables_dir)
-    relay = OrderRelay(spark, scratch_path(spark, "order-relay"), tables.store_snapshot(spark, tables_dir))
-    _run(spark, _order_stream(spark, tables_dir), relay, "order-relay", relay.out)
-    streamed = totals_job.current_orders().where(F.col("_arrival_us").isNotNull())
-    with_orders = store.merge_entries(relay.store_entries(), store.stored_entry_payloads(streamed))
-    return store.merge_entries(with_orders, _totals_entries(totals_job.totals()))
-
-
 def _totals_entries(totals: DataFrame) -> DataFrame:
     """Totals (one row) as the two store entries that save them."""
     return totals.select(

@@ -66,61 +66,3 @@ class VersionedTable:
         if not files.write_json(self.spark, self._commit_path(version), commit):
             raise RuntimeError(f"version {version} of {self.path} was committed concurrently")
         return commit
-
-
-class BucketedTable(VersionedTable):
-    """A keyed table stored as hash buckets of its key; a version rewrites only the buckets it touches.
-
-    The commit of each version maps every bucket to the folder holding its
-    current rows, so a micro-batch that touches a few buckets writes only
-    those, and readers (or lookups for one batch's keys) read only the
-    buckets they need.
-    """
-
-    BUCKET = "_bucket"
-
-    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = 64):
-        super().__init__(spark, path)
-        self.key = key
-        self.buckets = buckets
-
-    def bucket_of(self, key_col):
-        from pyspark.sql import functions as F
-
-        return F.pmod(F.xxhash64(key_col), F.lit(self.buckets)).cast("int")
-
-    def bucket_paths(self, buckets: list[int] | None = None) -> list[str]:
-        latest = self.latest()
-        if latest is None:
-            return []
-        mapping = latest.get("buckets", {})
-        wanted = mapping.keys() if buckets is None else [str(b) for b in buckets]
-        return [mapping[b] for b in wanted if b in mapping]
-
-    def read(self, schema: StructType | str, buckets: list[int] | None = None) -> DataFrame:
-        paths = self.bucket_paths(buckets)
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def commit(self, df: DataFrame, batch_id: int, meta: dict | None = None, touched: list[int] | None = None) -> dict:
-        """Write the rows of the touched buckets (all buckets present in ``df`` when None) as the next version."""
-        from pyspark.sql import functions as F
-
-        latest = self.latest()
-        version = 0 if latest is None else latest["version"] + 1
-        data = self.data_path(version)
-        with_bucket = df.withColumn(self.BUCKET, self.bucket_of(F.col(self.key)))
-        # One writer per bucket: each bucket folder gets a single file.
-        with_bucket.repartition(self.buckets, self.BUCKET).write.mode("overwrite").partitionBy(self.BUCKET).parquet(data)
-        if touched is None:
-            touched = [r[0] for r in with_bucket.select(self.BUCKET).distinct().collect()]
-        mapping = dict(latest.get("buckets", {})) if latest else {}
-        written = set(files.list_names(self.spark, data))
-        for b in touched:
-            if f"{self.BUCKET}={b}" in written:
-                mapping[str(b)] = f"{data}/{self.BUCKET}={b}"
-        commit = {"version": version, "batch_id": batch_id, "data": data, "buckets": mapping, **(meta or {})}
-        if not files.write_json(self.spark, self._commit_path(version), commit):
-            raise RuntimeError(f"version {version} of {self.path} was committed concurrently")
-        return commit

@@ -1,289 +1,210 @@
 """The revision ledger as a stream: exact all-time totals over revisable orders.
 
-Each micro-batch of order-topic envelopes is handled with the table
-operators:
-
-1. copies are dropped and payloads decoded once (stored in the working
-   folder); rejected envelopes go to a quarantine table with their reason;
-2. every message newer than its id's current version gets the version it
-   replaces: the preceding message of its id in the batch, else the id's
-   current version; deltas are its contribution minus the replaced one;
-3. a message older than its id's current version is either a copy of one
-   already applied, and skipped, or late, because topic partitions are read
-   at different speeds. A late message takes its place in the sequence of its
-   id: it gets its own change row, and the message after it a corrected one;
-4. each batch records by how much it moved the totals of every arrival
-   second, corrections included, so the totals after each second are running
-   sums over all batches, however the topic was cut into batches;
-5. outputs of the batch (changes, per-second totals, totals messages on the
-   result topic, quarantine) are written to folders of that micro-batch, so
-   a retried batch overwrites its own outputs;
-6. the current-order table gets a new version with the latest version of
-   every touched id; its commit, written last, also carries the totals and
-   the micro-batch id, which makes the whole batch take effect at once and
-   lets a replayed batch be skipped.
-
-State per id is the current version and never expires, since any order may
-be revised at any time.
+Spark's keyed state holds every order's versions (see
+:mod:`ordertally.streaming.state`) and turns the messages of a micro-batch into
+change rows. Those rows are all that a micro-batch writes about orders and
+totals, and a commit file written last makes them count. The current orders,
+the totals after each arrival second and the store's contents are read from the
+committed rows, so they agree with each other whatever write a crash interrupts,
+and what is written follows the orders that changed.
+
+A message older than the versions that the state keeps is placed by means of
+the recorded changes of its order.
+
+When the checkpoint is lost, the job starts a new run. The versions that earlier
+runs recorded are read again before the topic, so messages that the topic no longer
+holds still count, and those that it still holds count once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ordertally.functions import wire
-from ordertally.functions.timecols import utc_second
-from ordertally.operators.decode import accepted
-from ordertally.operators.joins import skew_aware_join
+from ordertally.functions.timecols import parse_wire_time, utc_second
+from ordertally.operators.decode import decode_envelopes
 from ordertally.operators.ledger import totals_history
-from ordertally.operators.messages import (
-    MESSAGE_COLUMNS,
-    land_decoded,
-    latest_messages,
-    message_changes,
-    with_arrival_order,
-)
-from ordertally.session import materialize
+from ordertally.operators.messages import message_changes
 from ordertally.sinks import files, topics
-from ordertally.sinks.store import BucketedTable
-
-STATE_SCHEMA = (
-    "id string, revenue bigint, revenue_counted boolean, event_time timestamp_ntz, "
-    "partition int, offset bigint, _arrival_us bigint"
-)
-STATE_COLUMNS = ["id", "revenue", "revenue_counted", "event_time", "partition", "offset", "_arrival_us"]
-CHANGE_SCHEMA = (
-    "partition int, offset bigint, id string, arrival timestamp, batch_start timestamp, change string, "
-    "orders_delta bigint, revenue_delta bigint, _arrival_us bigint, revenue bigint, revenue_counted boolean, "
-    "micro_batch bigint"
-)
-CHANGE_COLUMNS = [
-    "partition", "offset", "id", "arrival", "batch_start", "change", "orders_delta", "revenue_delta",
-    "_arrival_us", "revenue", "revenue_counted",
-]
-MOVEMENT_SCHEMA = "batch_start timestamp, orders_delta bigint, revenue_delta bigint, micro_batch bigint"
-QUARANTINE_SCHEMA = (
-    "partition int, offset bigint, arrival timestamp, raw_key binary, raw_value binary, reject_reason string, "
-    "micro_batch bigint"
-)
+from ordertally.streaming.runner import for_each_batch
+from ordertally.streaming.runs import RUN_LENGTH, checkpoint_path, run_number
+from ordertally.streaming.state import CHANGE_SCHEMA, RECENT, STORED, VERSION_SCHEMA, stored_versions, stream_versions, version_changes
+
 RESULT_TOPIC = "order-results"
+LOG_SCHEMA = CHANGE_SCHEMA + ", micro_batch bigint, step int"
+QUARANTINE_SCHEMA = "topic string, partition int, offset bigint, arrival timestamp, key binary, value binary, reject_reason string"
+VERSION_COLUMNS = [column.split()[0] for column in VERSION_SCHEMA.split(", ")]
+MOVED = ["orders_moved", "revenue_moved"]
 
 
-def _later(a: list, b: list):
-    """Lexicographic a > b over column lists."""
-    expr = a[-1] > b[-1]
-    for x, y in zip(reversed(a[:-1]), reversed(b[:-1])):
-        expr = (x > y) | ((x == y) & expr)
-    return expr
+def arrival(micros: str = "_arrival_us"):
+    return F.timestamp_micros(F.col(micros))
 
 
 class RevisionLedger:
-    """State and outputs of one ledger job, kept under ``out_dir``."""
+    """One ledger job, whose outputs and checkpoint are kept under ``out_dir``.
+
+    The state keeps the latest ``recent`` versions of every order.
+    """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        out_dir: str,
-        initial_entries: DataFrame | None = None,
-        seed_totals: DataFrame | None = None,
-        result_partitions: int = 4,
-        state_buckets: int = 64,
+        self, spark: SparkSession, out_dir: str, initial_entries: DataFrame | None = None, seed_totals: DataFrame | None = None, recent: int = RECENT
     ):
         self.spark = spark
         self.out = out_dir.rstrip("/")
-        self.state = BucketedTable(spark, f"{self.out}/current_orders", "id", state_buckets)
         self.initial_entries = initial_entries
         self.seed_totals = seed_totals
-        self.result_partitions = result_partitions
+        self.recent = recent
+        self.run = 0
 
     # -- start -----------------------------------------------------------------
     def start(self) -> None:
-        """Create version 0 from the initial store entries and saved totals, once."""
-        if self.state.latest() is not None:
+        """Save the totals to start from, and the versions that this run's messages may replace, once per run."""
+        self.run = run_number(self.spark, self.out)
+        marker = f"{self.out}/start/{self.run}.json"
+        if files.exists(self.spark, marker):
             return
-        if self.initial_entries is not None:
-            init = self.initial_entries.select(
-                "id",
-                "revenue",
-                "revenue_counted",
-                F.col("stored_time").alias("event_time"),
-                F.lit(None).cast("int").alias("partition"),
-                F.lit(None).cast("bigint").alias("offset"),
-                F.lit(None).cast("bigint").alias("_arrival_us"),
-            )
+        if self.run:
+            totals = files.read_json(self.spark, f"{self.out}/start/{self.run - 1}.json")
+            # Corrected rows of a message lack its event time.
+            recorded = self._log(self.run - 1).groupBy(*VERSION_COLUMNS[:-1]).agg(F.max("event_text").alias("event_text"))
+            versions = self._versions(self.run - 1).unionByName(recorded)
         else:
-            init = self.spark.createDataFrame([], STATE_SCHEMA)
-        orders, revenue = 0, 0
-        if self.seed_totals is not None:
-            row = self.seed_totals.first()
-            orders, revenue = int(row["total_orders"]), int(row["total_revenue"])
-        self.state.commit(init, -1, {"total_orders": orders, "total_revenue": revenue})
-
-    # -- one micro-batch -------------------------------------------------------
-    def _out(self, name: str, batch_id: int) -> str:
-        return f"{self.out}/{name}/micro_batch={batch_id}"
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.state.commit_for_batch(batch_id) is not None:
+            row = self.seed_totals.first() if self.seed_totals is not None else None
+            totals = {"total_orders": int(row["total_orders"]) if row else 0, "total_revenue": int(row["total_revenue"]) if row else 0}
+            empty = self.spark.createDataFrame([], VERSION_SCHEMA)
+            versions = empty if self.initial_entries is None else stored_versions(self.initial_entries)
+        versions.write.mode("overwrite").parquet(f"{self.out}/start/versions-{self.run}")
+        files.write_json(self.spark, marker, totals)
+
+    def _versions(self, run: int) -> DataFrame:
+        return self.spark.read.schema(VERSION_SCHEMA).parquet(f"{self.out}/start/versions-{run}")
+
+    # -- running ---------------------------------------------------------------
+    def follow(self, envelopes: DataFrame, available_now: bool = False, processing_time: str = "1 second") -> StreamingQuery:
+        """Apply a stream of order-topic envelopes; ``available_now`` stops at the end of what it holds."""
+        self.start()
+        before = self.spark.readStream.schema(VERSION_SCHEMA).parquet(f"{self.out}/start/versions-{self.run}")
+        changes = version_changes(stream_versions(envelopes).unionByName(before), self.recent)
+        return for_each_batch(changes, self.process, checkpoint_path(self.out), available_now=available_now, processing_time=processing_time)
+
+    def quarantine_rejects(self, envelopes: DataFrame, available_now: bool = False) -> StreamingQuery:
+        """Keep the envelopes that can't be decoded, with their reason."""
+        rejected = decode_envelopes(envelopes).where(F.col("reject_reason").isNotNull())
+        writer = rejected.select(*(c.split()[0] for c in QUARANTINE_SCHEMA.split(", "))).writeStream.format("parquet")
+        writer = writer.option("checkpointLocation", f"{checkpoint_path(self.out)}/quarantine").option("path", f"{self.out}/quarantine/run={self.run}")
+        return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+    def process(self, changes: DataFrame, batch_id: int) -> None:
+        """Record the change rows of one micro-batch and publish the totals after each of its seconds."""
+        number = self.run * RUN_LENGTH + batch_id
+        commit = f"{self.out}/_commits/{number}.json"
+        if files.exists(self.spark, commit):
             return
-        latest = self.state.latest()
-        orders0, revenue0 = int(latest["total_orders"]), int(latest["total_revenue"])
-
-        decoded = land_decoded(batch)
-        decoded.where(F.col("reject_reason").isNotNull()).select(
-            "partition", "offset", "arrival", "raw_key", "raw_value", "reject_reason"
-        ).write.mode("overwrite").parquet(self._out("quarantine", batch_id))
-
-        msgs = with_arrival_order(accepted(decoded))
-        # Only the state buckets of this batch's ids are read and rewritten.
-        touched = sorted(r[0] for r in msgs.select(self.state.bucket_of(F.col("id"))).distinct().collect())
-        state = self.state.read(STATE_SCHEMA, touched)
-        applied = state.where(F.col("_arrival_us").isNotNull()).select(
-            "id", F.col("_arrival_us").alias("_s_us"), F.col("partition").alias("_s_p"), F.col("offset").alias("_s_o")
+        path = f"{self.out}/changes/micro_batch={number}"
+        changes.write.mode("overwrite").parquet(f"{path}/step=0")
+        recorded = self._read([number])
+        early = recorded.where("change is null")
+        if not early.isEmpty():
+            self._placed(early, number).write.mode("overwrite").parquet(f"{path}/step=1")
+            recorded = self._read([number])
+        before = self._last_commit() or files.read_json(self.spark, f"{self.out}/start/{self.run}.json")
+        start = int(before["total_orders"]), int(before["total_revenue"])
+        moved = recorded.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in MOVED)).first()
+        self._publish_totals(totals_history(self._movements(recorded), "batch_start", start=start, with_ordinal=True), number)
+        files.write_json(self.spark, commit, {"total_orders": start[0] + int(moved[0]), "total_revenue": start[1] + int(moved[1])}, True)
+
+    def _placed(self, early: DataFrame, number: int) -> DataFrame:
+        """Change rows for messages older than the versions kept in the state, and for those whose predecessor they became."""
+        log = self._read([*self.committed_batches(), number]).where("change is not null").join(early.select("id").distinct(), "id", "left_semi")
+        columns = ["id", "_arrival_us", "partition", "offset", "revenue", "revenue_counted"]
+        late = early.where(F.col("_arrival_us") > STORED)
+        sequence = log.select(*columns).unionByName(late.select(*columns)).distinct().withColumn("arrival", arrival())
+        revised = message_changes(sequence, self._versions(self.run).where(F.col("_arrival_us") == STORED))
+        known = log.groupBy("partition", "offset").agg(
+            F.max_by("change", F.struct("micro_batch", "step")).alias("_change"), *(F.sum(c).alias(f"_{c}") for c in MOVED)
         )
-        joined = skew_aware_join(msgs, applied, ["id"], "left")
-        newer = F.col("_s_us").isNull() | _later(
-            [F.col("_arrival_us"), F.col("partition"), F.col("offset")],
-            [F.col("_s_us"), F.col("_s_p"), F.col("_s_o")],
-        )
-        placed = materialize(joined.select(*MESSAGE_COLUMNS, newer.alias("_newer")), "ledger-placed")
-        fresh = placed.where("_newer").drop("_newer")
-
-        current = state.select("id", "revenue", "revenue_counted")
-        changes = self._change_rows(message_changes(fresh, current, landed=True)).withColumns(
-            {"orders_moved": F.col("orders_delta"), "revenue_moved": F.col("revenue_delta")}
-        )
-        corrections = self._late_changes(placed.where(~F.col("_newer")).drop("_newer"))
-        if corrections is not None:
-            changes = changes.unionByName(corrections)
-        changes.write.mode("overwrite").parquet(self._out("changes", batch_id))
-
-        self.spark.read.parquet(self._out("changes", batch_id)).groupBy("batch_start").agg(
-            F.sum("orders_moved").alias("orders_delta"), F.sum("revenue_moved").alias("revenue_delta")
-        ).write.mode("overwrite").parquet(self._out("movements", batch_id))
-        movements = self.spark.read.parquet(self._out("movements", batch_id))
-
-        sums = movements.agg(
-            F.coalesce(F.sum("orders_delta"), F.lit(0)).alias("o"), F.coalesce(F.sum("revenue_delta"), F.lit(0)).alias("r")
-        ).first()
-        orders1, revenue1 = orders0 + int(sums["o"]), revenue0 + int(sums["r"])
-
-        self._publish_totals(totals_history(movements, "batch_start", start=(orders0, revenue0), with_ordinal=True), batch_id)
-
-        newest = latest_messages(fresh).select(*STATE_COLUMNS)
-        merged = state.join(newest.select("id"), "id", "left_anti").unionByName(newest)
-        self.state.commit(merged, batch_id, {"total_orders": orders1, "total_revenue": revenue1}, touched=touched)
-
-    @staticmethod
-    def _change_rows(changes: DataFrame) -> DataFrame:
-        return changes.withColumn("batch_start", utc_second(F.col("arrival"))).select(*CHANGE_COLUMNS)
-
-    def _late_changes(self, older: DataFrame) -> DataFrame | None:
-        """Change rows of late messages, and new rows for the messages whose predecessor they became.
-
-        ``older`` holds messages that precede their id's current version. The
-        recorded changes of their ids tell copies from late messages; None
-        when there are only copies. ``orders_moved`` and ``revenue_moved`` are
-        the differences from the rows recorded before.
-        """
-        if older.isEmpty():
-            return None
-        recorded = materialize(
-            self.changes().join(older.select("id").distinct(), "id", "left_semi"), "ledger-recorded"
-        )
-        late = materialize(older.join(recorded, ["partition", "offset"], "left_anti"), "ledger-late")
-        if late.isEmpty():
-            return None
-        known = recorded.join(late.select("id").distinct(), "id", "left_semi")
-        columns = [c for c in MESSAGE_COLUMNS if c != "event_time"]
-        sequence = materialize(known.select(*columns).unionByName(late.select(*columns)), "ledger-sequence")
-        first_versions = self.spark.read.schema(STATE_SCHEMA).parquet(self.state.data_path(0))
-        revised = self._change_rows(
-            message_changes(sequence, first_versions.select("id", "revenue", "revenue_counted"), landed=True)
-        )
-        before = known.select(
-            "partition", "offset", F.col("change").alias("_change"),
-            F.col("orders_delta").alias("_orders"), F.col("revenue_delta").alias("_revenue"),
-        )
-        return (
-            revised.join(before, ["partition", "offset"], "left")
-            .where(
-                F.col("_change").isNull()
-                | (F.col("_change") != F.col("change"))
-                | (F.col("_orders") != F.col("orders_delta"))
-                | (F.col("_revenue") != F.col("revenue_delta"))
-            )
-            .select(
-                *CHANGE_COLUMNS,
-                (F.col("orders_delta") - F.coalesce("_orders", F.lit(0))).alias("orders_moved"),
-                (F.col("revenue_delta") - F.coalesce("_revenue", F.lit(0))).alias("revenue_moved"),
-            )
-        )
-
-    def _publish_totals(self, per_second: DataFrame, batch_id: int) -> None:
-        """One totals message per arrival second of the batch, on the result topic (one partition).
-
-        The last message of a batch always holds the current all-time totals.
-        A second that receives late messages is announced again.
-        Offsets follow the seconds' order, from the ordinal the running totals
-        already computed, after the offsets of earlier micro-batches.
+        moved = {c: (F.col(c.replace("moved", "delta")) - F.coalesce(f"_{c}", F.lit(0))).cast("bigint") for c in MOVED}
+        rows = revised.join(known, ["partition", "offset"], "left").withColumns(moved)
+        rows = rows.where("_change is null or _change <> change or orders_moved <> 0 or revenue_moved <> 0").withColumns({
+            "event_text": F.lit(None).cast("string"), "newest": F.lit(False),
+            "orders_final": F.lit(0).cast("bigint"), "revenue_final": F.lit(0).cast("bigint"),
+        })
+        return rows.select(*(F.col(c.split()[0]).cast(c.split()[1]) for c in CHANGE_SCHEMA.split(", ")))
+
+    def _publish_totals(self, per_second: DataFrame, number: int) -> None:
+        """One totals message per arrival second of the micro-batch, on the result topic (one partition).
+
+        The last message always holds the current all-time totals. A second
+        that receives late messages is announced again. Offsets follow the
+        seconds' order, after those of earlier micro-batches.
         """
         per_second.select(
             F.lit(None).cast("binary").alias("key"),
             wire.totals_payload(F.col("total_orders"), F.col("total_revenue")).cast("binary").alias("value"),
             F.lit(RESULT_TOPIC).alias("topic"),
             F.lit(0).alias("partition"),
-            (F.lit(batch_id) * F.lit(1 << 32) + F.col("ordinal") - 1).cast("bigint").alias("offset"),
+            (F.lit(number) * F.lit(1 << 32) + F.col("ordinal") - 1).cast("bigint").alias("offset"),
             F.current_timestamp().alias("timestamp"),
-        ).write.mode("overwrite").parquet(self._out("result_topic", batch_id))
+        ).write.mode("overwrite").parquet(f"{self.out}/result_topic/micro_batch={number}")
 
     # -- results ---------------------------------------------------------------
-    def committed_batches(self) -> list[int]:
-        out = []
-        for v in self.state.versions():
-            c = files.read_json(self.spark, f"{self.state.path}/_commits/{v:012d}.json")
-            if c and c["batch_id"] >= 0:
-                out.append(int(c["batch_id"]))
-        return out
-
-    def _read(self, name: str, schema: str) -> DataFrame:
-        batches = self.committed_batches()
-        path = f"{self.out}/{name}"
-        if not batches or not files.exists(self.spark, path):
-            return self.spark.createDataFrame([], schema)
-        df = self.spark.read.option("basePath", path).parquet(*[f"{path}/micro_batch={b}" for b in batches])
-        return df.select(*[c.strip().split(" ")[0] for c in schema.split(",")])
+    def committed_batches(self, run: int | None = None) -> list[int]:
+        """Numbers of the finished micro-batches of a run (by default, of the current one)."""
+        run = self.run if run is None else run
+        names = files.list_names(self.spark, f"{self.out}/_commits")
+        return sorted(n for n in (int(name.split(".")[0]) for name in names if name.endswith(".json")) if n // RUN_LENGTH == run)
+
+    def _last_commit(self) -> dict | None:
+        done = self.committed_batches()
+        return files.read_json(self.spark, f"{self.out}/_commits/{done[-1]}.json") if done else None
+
+    def _read(self, batches: list[int]) -> DataFrame:
+        if not batches:
+            return self.spark.createDataFrame([], LOG_SCHEMA)
+        path = f"{self.out}/changes"
+        return self.spark.read.schema(LOG_SCHEMA).option("basePath", path).parquet(*(f"{path}/micro_batch={b}" for b in batches))
+
+    def _log(self, run: int | None = None) -> DataFrame:
+        """All recorded change rows of a run; messages waiting to be placed are left out."""
+        return self._read(self.committed_batches(run)).where("change is not null")
+
+    @staticmethod
+    def _movements(log: DataFrame) -> DataFrame:
+        """By how much each arrival second moved the totals."""
+        placed = log.where("change is not null").groupBy(utc_second(arrival()).alias("batch_start"))
+        return placed.agg(F.sum("orders_moved").alias("orders_delta"), F.sum("revenue_moved").alias("revenue_delta"))
 
     def changes(self) -> DataFrame:
         """One row per applied message; a corrected row replaces the earlier one of its message."""
-        values = [c for c in CHANGE_COLUMNS if c not in ("partition", "offset")]
-        return (
-            self._read("changes", CHANGE_SCHEMA)
-            .groupBy("partition", "offset")
-            .agg(F.max_by(F.struct(*values), "micro_batch").alias("_row"))
-            .select("partition", "offset", "_row.*")
-        )
+        values = ["id", "_arrival_us", "revenue", "revenue_counted", "change", "orders_delta", "revenue_delta"]
+        latest = self._log().groupBy("partition", "offset").agg(F.max_by(F.struct(*values), F.struct("micro_batch", "step")).alias("_row"))
+        return latest.select("partition", "offset", "_row.*").withColumn("arrival", arrival()).withColumn("batch_start", utc_second(F.col("arrival")))
 
     def batch_totals(self) -> DataFrame:
         """Totals after each arrival second that holds an accepted message."""
-        first = files.read_json(self.spark, f"{self.state.path}/_commits/{0:012d}.json")
-        return totals_history(
-            self._read("movements", MOVEMENT_SCHEMA), "batch_start",
-            start=(int(first["total_orders"]), int(first["total_revenue"])),
-        )
+        first = files.read_json(self.spark, f"{self.out}/start/{self.run}.json")
+        return totals_history(self._movements(self._log()), "batch_start", start=(int(first["total_orders"]), int(first["total_revenue"])))
 
     def totals(self) -> DataFrame:
-        latest = self.state.latest() or {"total_orders": 0, "total_revenue": 0}
-        return self.spark.createDataFrame(
-            [(int(latest["total_orders"]), int(latest["total_revenue"]))], "total_orders bigint, total_revenue bigint"
-        )
+        """The all-time totals, one row."""
+        latest = self._last_commit() or files.read_json(self.spark, f"{self.out}/start/{self.run}.json")
+        return self.spark.createDataFrame([(latest["total_orders"], latest["total_revenue"])], "total_orders bigint, total_revenue bigint")
 
     def current_orders(self) -> DataFrame:
-        return self.state.read(STATE_SCHEMA)
+        """The latest message of every order that has one."""
+        newest = Window.partitionBy("id").orderBy(*(F.col(c).desc() for c in ("_arrival_us", "partition", "offset")))
+        ranked = self._log().where("newest").withColumn("_rank", F.row_number().over(newest)).where("_rank = 1")
+        return ranked.select(*VERSION_COLUMNS).withColumn("event_time", parse_wire_time(F.col("event_text"))).drop("event_text")
 
     def quarantine(self) -> DataFrame:
-        return self._read("quarantine", QUARANTINE_SCHEMA)
+        path = f"{self.out}/quarantine/run={self.run}"
+        return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(path) if files.exists(self.spark, path) else self.spark.createDataFrame([], QUARANTINE_SCHEMA)
 
     def result_topic(self) -> DataFrame:
-        return self._read("result_topic", topics.ENVELOPE_SCHEMA + ", micro_batch bigint")
+        """The totals messages of the current run."""
+        path = f"{self.out}/result_topic"
+        done = [f"{path}/micro_batch={b}" for b in self.committed_batches()]
+        return self.spark.read.schema(topics.ENVELOPE_SCHEMA).parquet(*done) if done else self.spark.createDataFrame([], topics.ENVELOPE_SCHEMA)

@@ -1,30 +1,50 @@
 """Streaming jobs: equal to their table forms, across a restart, and unchanged by a replayed batch."""
 
+import json
 import os
+import random
+from collections import Counter
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
 from ordertally.functions import wire
+from ordertally.functions.timecols import utc_second
 from ordertally.operators import store
 from ordertally.plans import messages as message_plans
+from ordertally.plans import streams
 from ordertally.sinks import files
 from ordertally.sources import tables
 from ordertally.sources.topics import read_replay
+from ordertally.streaming import ledger, runs
 from ordertally.streaming.jobs import BatchAnalytics, BatchHeads, OrderRelay
 from ordertally.streaming.ledger import RevisionLedger
-from ordertally.streaming.runner import run_to_end
+from ordertally.streaming.runner import finish, run_to_end
+from ordertally.streaming.state import STORED, place_versions
 
 
 def write_topic_parts(spark, tables_dir, topic_dir, parts, first, last):
     """Write arrival-ordered slices ``first..last`` of the order topic as separate files."""
     raw = tables.read_table(spark, tables_dir, "order_messages")
-    ranked = raw.withColumn("_slice", F.ntile(parts).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("timestamp", "partition", "offset")
-    ))
-    for i in range(first, last + 1):
-        ranked.where(F.col("_slice") == i).drop("_slice").coalesce(1).write.parquet(f"{topic_dir}/part{i}")
+    ranked = raw.withColumn("_slice", F.ntile(parts).over(Window.orderBy("timestamp", "partition", "offset")))
+    write_batches([ranked.where(F.col("_slice") == i).drop("_slice") for i in range(first, last + 1)], topic_dir, first)
+
+
+def write_batches(batches, topic_dir, first=0):
+    """One file per micro-batch; streams read them in the order of writing."""
+    for number, batch in enumerate(batches, first):
+        batch.coalesce(1).write.parquet(f"{topic_dir}/part{number}")
+
+
+def follow(job, spark, topic):
+    finish(job.follow(read_replay(spark, topic + "/*", max_files_per_trigger=1), available_now=True))
+
+
+def seeded_ledger(spark, tables_dir, out, **kw):
+    snapshot = tables.store_snapshot(spark, tables_dir)
+    return RevisionLedger(spark, out, store.totals_entries(store.parse_store_snapshot(snapshot)), store.seed_totals(snapshot), **kw)
 
 
 @pytest.fixture(scope="module")
@@ -32,56 +52,120 @@ def topic_tables(small_tables):
     return small_tables
 
 
-def test_ledger_restart_equals_table_form(spark, topic_tables, scratch):
-    topic = os.path.join(scratch, "topic")
-    out = os.path.join(scratch, "ledger")
-    snapshot = tables.store_snapshot(spark, topic_tables)
-    job = RevisionLedger(
-        spark, out,
-        initial_entries=store.totals_entries(store.parse_store_snapshot(snapshot)),
-        seed_totals=store.seed_totals(snapshot),
-    )
-    job.start()
-    checkpoint = os.path.join(out, "_checkpoint")
-
-    write_topic_parts(spark, topic_tables, topic, 4, 1, 2)
-    run_to_end(read_replay(spark, topic + "/*", max_files_per_trigger=1), job.process, checkpoint)
-    first_run = job.committed_batches()
-    assert len(first_run) == 2
-
-    write_topic_parts(spark, topic_tables, topic, 4, 3, 4)
-    run_to_end(read_replay(spark, topic + "/*", max_files_per_trigger=1), job.process, checkpoint)
-    assert len(job.committed_batches()) == 4
-
-    expected = message_plans.revision_totals(spark, topic_tables)
-    assert_same_rows(job.batch_totals(), expected)
-
-    # A replayed batch changes nothing.
-    before = job.state.latest()
-    batch = spark.read.parquet(f"{topic}/part4")
-    job.process(batch, max(job.committed_batches()))
-    assert job.state.latest() == before
-    assert_same_rows(job.batch_totals(), expected)
-
-
-def test_ledger_skips_copies_delivered_in_a_later_batch(spark, topic_tables, scratch):
-    out = os.path.join(scratch, "ledger2")
-    job = RevisionLedger(spark, out)
-    job.start()
-    raw = tables.read_table(spark, topic_tables, "order_messages")
-    job.process(raw, 0)
-    totals_once = job.totals().first()
-    # One totals message per arrival second, offsets dense in second order, payload equal to the totals.
-    import json
-
+@pytest.fixture(scope="module")
+def smallest(data_dir):
+    return f"{data_dir}/sf0.001"
+
+
+def lose_checkpoints(monkeypatch):
+    """Jobs find no checkpoint where they left one, as after its loss."""
+    for module in (runs, ledger):
+        monkeypatch.setattr(module, "checkpoint_path", lambda out: f"{out}/_new_checkpoint")
+
+
+def test_versions_are_placed_right_however_they_arrive():
+    """Random revisions of one order, cut at random and with copies, against the plain sequence."""
+    pick = random.Random(11)
+    for _ in range(300):
+        stored = [(STORED, -1, -1, pick.randrange(9), pick.random() < 0.5)] if pick.random() < 0.5 else []
+        arrivals = {(pick.randrange(6), pick.randrange(3), k): (pick.randrange(-5, 9), pick.random() < 0.5) for k in range(pick.randrange(1, 9))}
+        feed = [*arrivals, *pick.choices(list(arrivals), k=3), *(v[:3] for v in stored)]
+        pick.shuffle(feed)
+        values = arrivals | {v[:3]: v[3:] for v in stored}
+        known, moved, final, latest = [], Counter(), 0, {}
+        while feed:
+            size = pick.randrange(1, 5)
+            new = {at: (*values[at], None) for at in feed[:size] if at not in {v[:3] for v in known}}
+            feed = feed[size:]
+            known, rows = place_versions(known, True, new)
+            for row in rows:
+                latest[row[:3]] = row[6], row[8], row[9]
+                moved[row[:3]] += row[11]
+                final += row[13]
+        sequence = stored + sorted((*at, *v) for at, v in arrivals.items())
+        adds = [(1, v[3]) if v[4] else (0, 0) for v in sequence]
+        for place in range(len(stored), len(sequence)):
+            before = adds[place - 1] if place else (0, 0)
+            at = sequence[place][:3]
+            assert latest[at] == ("update" if place else "create", adds[place][0] - before[0], adds[place][1] - before[1])
+            assert moved[at] == latest[at][2]
+        assert stored or final == adds[-1][1]
+
+
+def test_ledger_goes_on_after_a_restart_and_after_losing_its_checkpoint(spark, smallest, scratch, monkeypatch):
+    topic, out = f"{scratch}/topic", f"{scratch}/ledger"
+    job = seeded_ledger(spark, smallest, out)
+    write_topic_parts(spark, smallest, topic, 4, 1, 2)
+    follow(job, spark, topic)
+    assert len(job.committed_batches()) == 2
+    write_topic_parts(spark, smallest, topic, 4, 3, 3)
+    job = seeded_ledger(spark, smallest, out)
+    follow(job, spark, topic)
+    done = job.committed_batches()
+    assert len(done) == 3
+
+    # A replayed micro-batch changes nothing.
+    before = job.totals().first()
+    job.process(job._log(), done[-1])
+    assert (job.committed_batches(), job.totals().first()) == (done, before)
+
+    # The topic has dropped its first half by the time the checkpoint is lost.
+    lose_checkpoints(monkeypatch)
+    shorter = f"{scratch}/shorter"
+    write_topic_parts(spark, smallest, shorter, 4, 3, 4)
+    job = seeded_ledger(spark, smallest, out)
+    follow(job, spark, shorter)
+    assert_same_rows(job.batch_totals(), message_plans.revision_totals(spark, smallest))
+    assert_same_rows(job.current_orders(), message_plans.stream_latest(spark, smallest))
+
+
+def test_a_lost_checkpoint_neither_drops_nor_repeats_messages(spark, smallest, scratch, monkeypatch):
+    first, second = in_arrival_order(tables.read_table(spark, smallest, "order_messages"))
+    snapshot = tables.store_snapshot(spark, smallest)
+    OrderRelay(spark, f"{scratch}/relay", snapshot).process(first, 0)
+    lose_checkpoints(monkeypatch)
+    relay = OrderRelay(spark, f"{scratch}/relay", snapshot)
+    relay.process(second, 0)
+    relay.process(first, 1)
+    assert_same_rows(relay.published(), message_plans.relay_ids(spark, smallest))
+    assert_same_rows(relay.store_entries().select("key", "value"), expected_relay_store(spark, smallest))
+
+
+def test_totals_messages_follow_the_seconds(spark, smallest, scratch):
+    job = RevisionLedger(spark, f"{scratch}/ledger")
+    raw = tables.read_table(spark, smallest, "order_messages")
+    # The same envelopes again in a later micro-batch, as after a repeated delivery of a whole range.
+    write_batches([raw, raw], f"{scratch}/topic")
+    follow(job, spark, f"{scratch}/topic")
     per_second = sorted((r["batch_start"], r["total_orders"], r["total_revenue"]) for r in job.batch_totals().collect())
     messages = sorted((r["offset"], json.loads(bytes(r["value"]).decode())) for r in job.result_topic().collect())
     assert [o for o, _ in messages] == list(range(len(per_second)))
     assert [(m["total_orders"], m["total_revenue"]) for _, m in messages] == [(o, r) for _, o, r in per_second]
-    # The same envelopes again under a new batch id (a producer-side redelivery of a whole range).
-    job.process(raw, 1)
-    assert job.totals().first() == totals_once
-    assert_same_rows(job.totals(), message_plans.stream_totals(spark, topic_tables))
+    assert_same_rows(job.totals(), message_plans.stream_totals(spark, smallest))
+    finish(job.quarantine_rejects(read_replay(spark, f"{scratch}/topic/*"), available_now=True))
+    rejected = message_plans.quarantine_messages(spark, smallest)
+    assert_same_rows(job.quarantine().distinct(), rejected, ["partition", "offset", "reject_reason"])
+
+
+def test_one_feed_carries_what_all_jobs_report(spark, smallest):
+    ids = message_plans.relay_ids(spark, smallest).join(tables.order_messages(spark, smallest), ["partition", "offset"])
+    totals = message_plans.revision_totals(spark, smallest)
+    expected = (
+        ids.select(utc_second(F.col("timestamp")).alias("batch_start"), F.lit("id").alias("kind"), "payload")
+        .unionByName(message_plans.publish_batch_revenue(spark, smallest).select("batch_start", F.lit("batch_revenue").alias("kind"), "payload"))
+        .unionByName(totals.select("batch_start", F.lit("totals").alias("kind"), wire.totals_payload(F.col("total_orders"), F.col("total_revenue")).alias("payload")))
+    )
+    assert_same_rows(streams.result_topic_feed(spark, smallest), expected)
+
+
+def test_both_jobs_leave_one_store(spark, smallest):
+    expected = {r.key: r.value for r in tables.store_snapshot(spark, smallest).collect()}
+    orders = store.stored_entry_payloads(message_plans.stream_latest(spark, smallest)).collect()
+    expected |= {f"id:{r.key}": r.value for r in orders} | {r.key: r.value for r in orders}
+    last = message_plans.revision_totals(spark, smallest).orderBy(F.desc("batch_start")).first()
+    expected |= {store.TOTAL_ORDERS_KEY: str(last.total_orders), store.TOTAL_REVENUE_KEY: str(last.total_revenue)}
+    found = streams.store_after_jobs(spark, smallest).collect()
+    assert len(found) == len(expected) and {r.key: r.value for r in found} == expected
 
 
 def test_relay_and_analytics_outputs(spark, topic_tables, scratch):
@@ -124,36 +208,33 @@ def by_topic_partition(raw):
 
 
 def with_copies_later(raw):
-    return [raw.where("offset % 3 > 0"), raw]
+    return [raw.where("offset % 3 > 0"), raw.where("offset % 3 = 0"), raw]
 
 
 @pytest.mark.parametrize("cut", [in_arrival_order, by_topic_partition, with_copies_later])
-def test_results_do_not_depend_on_how_the_topic_is_cut(spark, data_dir, scratch, cut):
-    tables_dir = f"{data_dir}/sf0.001"
-    snapshot = tables.store_snapshot(spark, tables_dir)
-    batches = cut(tables.read_table(spark, tables_dir, "order_messages"))
-    seeded = RevisionLedger(
-        spark, f"{scratch}/seeded",
-        initial_entries=store.totals_entries(store.parse_store_snapshot(snapshot)),
-        seed_totals=store.seed_totals(snapshot),
-    )
+def test_results_do_not_depend_on_how_the_topic_is_cut(spark, smallest, scratch, cut):
+    batches = cut(tables.read_table(spark, smallest, "order_messages"))
+    write_batches(batches, f"{scratch}/topic")
+    # With two versions per order in the state, most late messages are placed from the recorded changes.
+    seeded = seeded_ledger(spark, smallest, f"{scratch}/seeded", recent=2)
     empty = RevisionLedger(spark, f"{scratch}/empty")
-    relay = OrderRelay(spark, f"{scratch}/relay", snapshot)
+    for job in (seeded, empty):
+        follow(job, spark, f"{scratch}/topic")
+    assert len(empty.committed_batches()) == len(batches)
+    assert_same_rows(seeded.batch_totals(), message_plans.revision_totals(spark, smallest))
+    assert_same_rows(empty.changes(), message_plans.stream_changes(spark, smallest))
+    assert_same_rows(empty.totals(), message_plans.stream_totals(spark, smallest))
+
+    relay = OrderRelay(spark, f"{scratch}/relay", tables.store_snapshot(spark, smallest))
     analytics = BatchAnalytics(spark, f"{scratch}/analytics")
     heads = BatchHeads(spark, f"{scratch}/heads", 2, echo=False)
-    seeded.start()
-    empty.start()
     for number, batch in enumerate(batches):
-        for job in (seeded, empty, relay, analytics, heads):
+        for job in (relay, analytics, heads):
             job.process(batch, number)
-
-    assert_same_rows(seeded.batch_totals(), message_plans.revision_totals(spark, tables_dir))
-    assert_same_rows(empty.changes(), message_plans.stream_changes(spark, tables_dir))
-    assert_same_rows(empty.totals(), message_plans.stream_totals(spark, tables_dir))
-    assert_same_rows(relay.published(), message_plans.relay_ids(spark, tables_dir))
+    assert_same_rows(relay.published(), message_plans.relay_ids(spark, smallest))
     assert relay.read("result_topic", "value binary").count() == relay.published().count()
-    assert_same_rows(relay.store_entries().select("key", "value"), expected_relay_store(spark, tables_dir))
-    assert_same_rows(analytics.summary(), message_plans.batch_analytics(spark, tables_dir))
+    assert_same_rows(relay.store_entries().select("key", "value"), expected_relay_store(spark, smallest))
+    assert_same_rows(analytics.summary(), message_plans.batch_analytics(spark, smallest))
     whole = BatchHeads(spark, f"{scratch}/whole-heads", 2, echo=False)
-    whole.process(tables.read_table(spark, tables_dir, "order_messages"), 0)
+    whole.process(tables.read_table(spark, smallest, "order_messages"), 0)
     assert_same_rows(heads.heads(), whole.heads())
