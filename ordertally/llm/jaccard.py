@@ -10,14 +10,16 @@
    class chooses its ``k`` by what its prefix would cost: how many candidates the
    shingles bring, and how many of those share enough of them to be verified.
 4. Shingles that a crowd of classes shares (near copies by the thousand) first
-   link each member to a few leaders. Members that are connected by then need no
-   further comparison, so a crowd takes steps in proportion to its size. All
-   remaining pairs with enough common prefix shingles are verified exactly.
+   compare their members with a leader, the least changed text among them.
+   Members that it connects need no further comparison, and what each has in
+   common with the leader rules out most pairs of the others. All remaining
+   pairs with enough common prefix shingles are verified exactly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +36,8 @@ WORDS, PERCENT = 5, 80
 PART = 1 << 22
 #: The most common prefix shingles that a class may require, and the cost of verifying a pair relative to naming it.
 MOST_SHARED, VERIFY_COST = 8, 20
-#: A shingle in more prefixes than this has a crowd, whose members are first compared with this many leaders.
-CROWD, LEADERS = 32, 2
+#: A shingle in more prefixes than this has a crowd, whose members are first compared with its leader.
+CROWD = 32
 
 
 def shingles(text: str | None, words: int = WORDS) -> np.ndarray:
@@ -85,16 +87,23 @@ def _shared_shingles(docs: DataFrame, text: str, words: int, parts: int) -> Data
                 classes = np.repeat(np.fromiter(sets, np.int64, len(sets)), [len(found) for found in sets.values()])
                 part = (every % np.uint64(parts)).astype(np.int64)
                 order = np.argsort(part, kind="stable")
-                every, classes = every[order], classes[order]
-                numbers, starts = np.unique(part[order], return_index=True)
-                cuts = list(zip(starts, [*starts[1:], len(every)], strict=True))
+                part, every, classes = part[order], every[order], classes[order]
+                # Shingles of one class follow each other, so the class is written once for all of them.
+                runs = np.flatnonzero((np.diff(part, prepend=-1) != 0) | (np.diff(classes, prepend=classes[0]) != 0))
+                owners, lengths = classes[runs], np.diff(runs, append=len(every)).astype(np.uint32)
+                numbers, starts = np.unique(part, return_index=True)
+                cuts = [*starts.tolist(), len(every)]
+                run_cuts = [*np.searchsorted(runs, starts).tolist(), len(runs)]
                 yield pa.RecordBatch.from_pydict({
-                    "part": pa.array(numbers), "classes": [classes[a:b].tobytes() for a, b in cuts], "shingles": [every[a:b].tobytes() for a, b in cuts],
+                    "part": pa.array(numbers), "shingles": [every[a:b].tobytes() for a, b in pairwise(cuts)],
+                    "classes": [owners[a:b].tobytes() for a, b in pairwise(run_cuts)], "lengths": [lengths[a:b].tobytes() for a, b in pairwise(run_cuts)],
                 })
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packed = [(c.as_py(), s.as_py()) for batch in batches for c, s in zip(batch.column(1), batch.column(2))]
-        classes, every = (np.frombuffer(b"".join(x), np.int64) for x in zip(*packed)) if packed else (np.zeros(0, np.int64),) * 2
+        packed = [row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns[1:]))]
+        every, owners, lengths = (b"".join(row[k] for row in packed) for k in range(3))
+        every = np.frombuffer(every, np.int64)
+        classes = np.repeat(np.frombuffer(owners, np.int64), np.frombuffer(lengths, np.uint32))
         _, places, times = np.unique(every, return_inverse=True, return_counts=True)
         again = times[places] > 1
         classes, every = classes[again], every[again]
@@ -112,7 +121,7 @@ def _shared_shingles(docs: DataFrame, text: str, words: int, parts: int) -> Data
                 "class": pa.array(classes[part][shared]), "shingle": pa.array(every[part][shared]), "held": pa.array(held[part][shared].astype(np.int32)),
             })
 
-    dealt = docs.select(text).mapInArrow(deal, "part long, classes binary, shingles binary").repartition(parts, "part")
+    dealt = docs.select(text).mapInArrow(deal, "part long, shingles binary, classes binary, lengths binary").repartition(parts, "part")
     return dealt.mapInArrow(count, "class long, shingle long, held int")
 
 
@@ -122,13 +131,16 @@ def _least_overlap(size, percent: int):
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """Prefix shingles of each class: ``class``, ``size``, ``needed`` (how many of them a partner must share) and ``shingle``.
+    """Prefix shingles of each class: ``class``, ``size``, ``needed`` (how many of them a partner must share), ``shared`` (shared
+    shingles of the whole class), ``centrality`` and ``shingle``.
 
+    ``centrality`` is the mean number of classes that hold a shingle of the class. In a crowd of near copies, it is highest for the
+    text with the fewest changes of its own.
     ``sets`` holds ``class``, ``size`` and the shared shingles with their frequencies, rare ones first.
     """
 
     def run(batch: pa.RecordBatch) -> dict:
-        rows, wanted, prefixes = [], [], []
+        rows, wanted, totals, means, prefixes = [], [], [], [], []
         lists = batch.column(2)
         for row, (size, first, last) in enumerate(zip(batch.column(1).to_pylist(), lists.offsets[:-1].to_pylist(), lists.offsets[1:].to_pylist())):
             held = lists.values.field("held").to_numpy()[first:last]
@@ -141,22 +153,32 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
             length = shortest + needed - 1
             rows += [row] * length
             wanted += [needed] * length
+            totals += [len(held)] * length
+            means += [float(held.sum() / size)] * length
             prefixes.append(lists.values.field("shingle").to_numpy()[first : first + length])
         at = pa.array(rows, pa.int64())
         return {
             "class": batch.column(0).take(at), "size": batch.column(1).take(at), "needed": pa.array(wanted, pa.int32()),
-            "shingle": pa.array(np.concatenate(prefixes) if prefixes else np.zeros(0, np.int64)),
+            "shared": pa.array(totals, pa.int32()), "centrality": pa.array(means, pa.float64()), "shingle": pa.array(np.concatenate(prefixes) if prefixes else np.zeros(0, np.int64)),
         }
 
-    return map_rows(sets.select("class", "size", "shared"), run, "class long, size long, needed int, shingle long")
+    return map_rows(sets.select("class", "size", "shared"), run, "class long, size long, needed int, shared int, centrality double, shingle long")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those pairs of classes ``(a, b)`` whose shingle sets are similar enough."""
+def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of classes ``(a, b)`` with their sizes and the number of common shingles."""
     side = lambda name: sets.select(F.col("class").alias(name), F.col("size").alias(f"size_{name}"), F.col("shared.shingle").alias(f"set_{name}"))
     both = pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b")
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    return both.where(common * (100 + percent) >= percent * (F.col("size_a") + F.col("size_b"))).select("a", "b")
+    return both.select("a", "b", "size_a", "size_b", F.size(F.array_intersect("set_a", "set_b")).alias("common"))
+
+
+def _similar(common: Column, one: Column, other: Column, percent: int) -> Column:
+    """Whether two sets of these sizes are similar enough with so many common shingles."""
+    return common * (100 + percent) >= percent * (one + other)
+
+
+def _links(overlaps: DataFrame, percent: int) -> DataFrame:
+    return overlaps.where(_similar(F.col("common"), F.col("size_a"), F.col("size_b"), percent)).select("a", "b")
 
 
 def _close(one: Column, other: Column, percent: int) -> Column:
@@ -164,15 +186,6 @@ def _close(one: Column, other: Column, percent: int) -> Column:
     return (one * 100 >= other * percent) & (other * 100 >= one * percent)
 
 
-def _leader_pairs(members: DataFrame) -> DataFrame:
-    """Pairs of each crowd's members with its leaders, who are chosen by hash."""
-    crowds = members.groupBy("shingle").agg(
-        F.count("*").alias("n"), *[F.min_by("class", F.xxhash64("class", F.lit(k))).alias(f"leader_{k}") for k in range(LEADERS)]
-    ).where(F.col("n") > CROWD)
-    led = members.join(crowds, "shingle").select("class", F.explode(F.array(*(f"leader_{k}" for k in range(LEADERS)))).alias("leader"))
-    return led.where("class <> leader").select(F.least("class", "leader").alias("a"), F.greatest("class", "leader").alias("b")).distinct()
-
-
 def _named(classes: DataFrame, roots: DataFrame) -> DataFrame:
     """``classes`` with the ``root`` of each one's component: itself where it is linked to none."""
     return classes.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
@@ -182,21 +195,37 @@ def _candidates(members: DataFrame, percent: int) -> DataFrame:
     """Pairs of different components that share as many prefix shingles as the less demanding class needs.
 
     Per shingle, every member outside the component with the most members is paired with all members, so nothing is paired within
-    that component.
+    that component. Two members of a crowd can have no more common shingles than either has in common with the leader (``led``),
+    plus those that the leader lacks (``extra``, none for most copies). Pairs that can't be similar by this bound are left out.
     """
     rooted = members.groupBy("shingle", "root").count()
     largest = rooted.groupBy("shingle").agg(F.max_by("root", F.struct("count", "root")).alias("largest"), F.count("*").alias("roots")).where("roots > 1")
     met = members.join(largest.select("shingle", "largest"), "shingle")
-    few = met.where("root <> largest").select("shingle", *(F.col(c).alias(f"{c}_few") for c in ("class", "size", "needed", "root")))
-    pairs = few.join(met, "shingle").where(F.col("root") != F.col("root_few")).where(_close(F.col("size"), F.col("size_few"), percent))
+    few = met.where("root <> largest").select("shingle", *(F.col(c).alias(f"{c}_few") for c in ("class", "size", "needed", "root", "led", "extra")))
+    most = F.least("led", "led_few") + F.least("extra", "extra_few")
+    possible = _close(F.col("size"), F.col("size_few"), percent) & F.coalesce(_similar(most, F.col("size"), F.col("size_few"), percent), F.lit(True))
     # Two members outside the largest component meet twice.
-    once = pairs.where("root = largest or class_few < class")
-    counted = once.groupBy(F.least("class", "class_few").alias("a"), F.greatest("class", "class_few").alias("b")).agg(
+    once = F.col("root") == F.col("largest")
+    pairs = few.join(met, "shingle").where((F.col("root") != F.col("root_few")) & possible & (once | (F.col("class_few") < F.col("class"))))
+    counted = pairs.groupBy(F.least("class", "class_few").alias("a"), F.greatest("class", "class_few").alias("b")).agg(
         F.count("*").alias("n"), F.min(F.least("needed", "needed_few")).alias("needed")
     )
     return counted.where("n >= needed")
 
 
+def _led(prefixes: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Compare every crowd's members with its leader, the most central one.
+
+    Returns the overlaps, and ``prefixes`` with ``led`` and ``extra``: the class's shared shingles that the leader of the shingle's crowd
+    has, and those that it lacks. Both are null where there is no crowd.
+    """
+    leaders = prefixes.groupBy("shingle").agg(F.count("*").alias("n"), F.max_by("class", F.struct("centrality", "class")).alias("leader"))
+    following = checkpoint(prefixes.join(leaders.where(F.col("n") > CROWD).select("shingle", "leader"), "shingle", "left"))
+    overlaps = checkpoint(_overlaps(following.where("leader is not null").select(F.col("class").alias("a"), F.col("leader").alias("b")).distinct(), sets))
+    held = overlaps.select(F.col("a").alias("class"), F.col("b").alias("leader"), F.col("common").alias("led"))
+    return overlaps, following.join(held, ["class", "leader"], "left").withColumn("extra", F.col("shared") - F.col("led"))
+
+
 def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Per row of ``docs``: its key, ``n_shingles`` (distinct ones) and ``component_id``.
 
@@ -212,9 +241,10 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", word
     lists = _shared_shingles(docs, text, words, parts).groupBy("class").agg(F.sort_array(F.collect_list(F.struct("held", "shingle"))).alias("shared"))
     sets = checkpoint(lists.join(classes.select("class", "size"), "class").where(F.size("shared") * 100 >= F.col("size") * percent))
     prefixes = checkpoint(_prefixes(sets, percent))
-    links = checkpoint(_verified(_leader_pairs(prefixes), sets, percent))
-    roots = connected_components(links)
-    rest = _verified(_candidates(_named(prefixes, roots), percent), sets, percent)
+    overlaps, members = _led(prefixes, sets)
+    links = _links(overlaps, percent).where("a <> b")
+    members = checkpoint(_named(members, connected_components(links)))
+    rest = _links(_overlaps(_candidates(members, percent), sets), percent)
     roots = connected_components(links.unionAll(rest))
     rooted = checkpoint(_named(classes, roots))
     names = rooted.groupBy("root").agg(F.min("first").alias("name"))
