@@ -18,6 +18,7 @@ from __future__ import annotations
 import base64
 import json
 from array import array
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -25,14 +26,17 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ordertally.llm.common import append_column, map_rows
+from ordertally.llm.common import map_rows
 from ordertally.llm.tokenization import byte_symbols
 
 #: How byte-level tokenizers split text into words before merging bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Groups of tokens whose text a worker remembers.
-REMEMBERED_GROUPS = 1 << 18
+REMEMBERED_GROUPS = 1 << 17
+#: Rows whose tokens are held at once.
+SLICE = 256
 #: Texts of these characters only. All Unicode versions class them alike, so either library splits them the same way.
 SETTLED = regex.compile(r"[\t\n\r\x20-\x7E\xA1-\xAC\xAE-ſΑ-ΡΣ-ωА-яぁ-ん一-龥]*")
 
@@ -141,6 +145,20 @@ def align(a_ids: list[int], b_ids: list[int], a: array, b: array) -> tuple[list[
     return groups, a_inner, b_inner
 
 
+def append_in_slices(df: DataFrame, name: str, kind: str, make: Callable[[pa.RecordBatch], pa.Array]) -> DataFrame:
+    """``df`` with one more column, made for a few rows at a time, as a row's tokens take many times the memory of its text."""
+    rest = df.drop(name)
+    schema = StructType([*rest.schema.fields, *StructType.fromDDL(f"{name} {kind}").fields])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE):
+                part = batch.slice(start, SLICE)
+                yield pa.RecordBatch.from_arrays([*part.columns, make(part)], [*part.schema.names, name])
+
+    return rest.mapInArrow(run, schema)
+
+
 @cache
 def _loaded(spec: str, model: str) -> tuple[BytePairs, Pieces]:
     return BytePairs(spec), Pieces(base64.b64decode(model))
@@ -184,7 +202,7 @@ def align_tokens(docs: DataFrame, byte_pairs: str, pieces: str, text: str = "tex
         known = _loaded(*shared.value)
         return pa.array([align_text(t.as_py(), *known) for t in batch.column(text)], kind)
 
-    return append_column(docs, "alignment", "struct<n_a: long, n_b: long, groups: string, links: binary>", make)
+    return append_in_slices(docs, "alignment", "struct<n_a: long, n_b: long, groups: string, links: binary>", make)
 
 
 def link_counts(aligned: DataFrame, links: str = "links") -> DataFrame:
@@ -223,4 +241,4 @@ def rate_links(aligned: DataFrame, counts: DataFrame, links: str = "links") -> D
         columns = [np.diff(starts), total[starts[1:]] - total[starts[:-1]], good[starts[1:]] - good[starts[:-1]]]
         return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], ["n_links", "count_sum", "n_best"])
 
-    return append_column(aligned, "rated", "struct<n_links: long, count_sum: long, n_best: long>", rate)
+    return append_in_slices(aligned, "rated", "struct<n_links: long, count_sum: long, n_best: long>", rate)
