@@ -8,13 +8,8 @@ under ``abs_totals:orders`` and ``abs_totals:revenue`` as decimal text.
 
 from __future__ import annotations
 
-import ast
-import json
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ordertally.functions import wire
 from ordertally.functions.timecols import parse_wire_time
@@ -29,29 +24,30 @@ RELAY_PREFIX = "id:"
 ENTRY_COLUMNS = ["key", "writer", "id", "revenue", "revenue_counted", "stored_time"]
 
 
-@F.pandas_udf(T.StringType())
-def python_literal_as_json(texts: pd.Series) -> pd.Series:
-    """JSON text of a Python dict literal, or NULL when the text is not one.
-
-    ``ast.literal_eval`` evaluates literals only (no code), so this is a safe,
-    exact reader for values written with ``str(dict)``.
-    """
-
-    def convert(text):
-        if text is None or not text.lstrip().startswith("{"):
-            return None
-        try:
-            value = ast.literal_eval(text)
-        except (ValueError, SyntaxError, MemoryError, RecursionError, TypeError):
-            return None
-        if not isinstance(value, dict) or not all(isinstance(k, str) for k in value):
-            return None
-        try:
-            return json.dumps(value)
-        except (TypeError, ValueError):
-            return None
-
-    return texts.map(convert)
+# Python writes a dict almost as JSON does. These rewrites leave the rest to a JSON parser that accepts single quotes:
+# the u before a string, constants, a last comma, and escapes that JSON lacks.
+LITERAL_REWRITES = (
+    (r"([{,:\[]\s*)u(?=['\"])", "$1"),
+    (r"([:,\[]\s*)True(?=\s*[,}\]])", "$1true"),
+    (r"([:,\[]\s*)False(?=\s*[,}\]])", "$1false"),
+    (r"([:,\[]\s*)None(?=\s*[,}\]])", "$1null"),
+    (r",\s*\}\s*\z", "}"),
+    (r"\\x([0-9a-fA-F]{2})", r"\\u00$1"),
+    (r"\\U[0-9a-fA-F]{8}", "?"),
+)
+RECORD_SCHEMA = "array<struct<revenue: string, revenue_counted: string, timestamp: string>>"
+RECORD_OPTIONS = {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true", "allowNonNumericNumbers": "false"}
+
+
+def read_record(value: Column) -> Column:
+    """The order fields of a stored value as text, whether it is a JSON object or a Python dict literal; else NULL."""
+    text = value
+    for pattern, replacement in LITERAL_REWRITES:
+        text = F.regexp_replace(text, pattern, replacement)
+    text = F.when(value.contains("'"), text).otherwise(value)
+    # Within a list, whatever follows the object is seen too.
+    records = F.from_json(F.concat(F.lit("["), text, F.lit("]")), RECORD_SCHEMA, RECORD_OPTIONS)
+    return F.when(value.rlike(r"^\s*\{") & value.rlike(r"\}\s*\z") & (F.size(records) == 1), F.get(records, F.lit(0)))
 
 
 def seed_totals(store: DataFrame) -> DataFrame:
@@ -65,19 +61,10 @@ def seed_totals(store: DataFrame) -> DataFrame:
     )
 
 
-def _record_documents(store: DataFrame) -> DataFrame:
-    """(key, value, _doc) for every entry whose value is a record; JSON first, then Python literals."""
-    entries = store.where(~F.col("key").isin(TOTAL_ORDERS_KEY, TOTAL_REVENUE_KEY)).select(
-        "key", "value", wire.parse_object(F.col("value")).alias("_doc")
-    )
-    as_json = entries.where(F.col("_doc").isNotNull())
-    literal = (
-        entries.where(F.col("_doc").isNull() & F.col("value").rlike(r"^\s*\{"))
-        .withColumn("_json", python_literal_as_json(F.col("value")))
-        .select("key", "value", F.try_parse_json(F.col("_json")).alias("_doc"))
-        .where(F.col("_doc").isNotNull())
-    )
-    return as_json.unionByName(literal)
+def _records(store: DataFrame) -> DataFrame:
+    """Every entry besides the totals, with ``record``: its order fields, or NULL if the value is no record."""
+    entries = store.where(~F.col("key").isin(TOTAL_ORDERS_KEY, TOTAL_REVENUE_KEY))
+    return wire.computed_once(entries, record=read_record(F.col("value")))
 
 
 def parse_store_snapshot(store: DataFrame) -> DataFrame:
@@ -87,22 +74,21 @@ def parse_store_snapshot(store: DataFrame) -> DataFrame:
     the key without that prefix. Field values follow the wire rules; a
     missing or unreadable field is NULL.
     """
-    docs = _record_documents(store)
+    records = _records(store).where("record is not null")
     relay = F.col("key").startswith(RELAY_PREFIX)
-    return docs.select(
+    return records.select(
         "key",
         F.when(relay, F.lit("relay")).otherwise(F.lit("totals")).alias("writer"),
         F.when(relay, F.substring(F.col("key"), len(RELAY_PREFIX) + 1, 1 << 30)).otherwise(F.col("key")).alias("id"),
-        wire.integer_text_value(wire.field_text(F.col("_doc"), "revenue")).alias("revenue"),
-        wire.flag_text_value(wire.field_text(F.col("_doc"), "revenue_counted")).alias("revenue_counted"),
-        parse_wire_time(wire.field_text(F.col("_doc"), "timestamp")).alias("stored_time"),
+        wire.integer_text_value(F.col("record.revenue")).alias("revenue"),
+        wire.flag_text_value(F.col("record.revenue_counted")).alias("revenue_counted"),
+        parse_wire_time(F.col("record.timestamp")).alias("stored_time"),
     )
 
 
 def non_record_keys(store: DataFrame) -> DataFrame:
     """Keys (other than the totals) whose value is not a record, for a data-quality report."""
-    records = _record_documents(store).select("key")
-    return store.where(~F.col("key").isin(TOTAL_ORDERS_KEY, TOTAL_REVENUE_KEY)).join(records, "key", "left_anti")
+    return _records(store).where("record is null").drop("record")
 
 
 def totals_entries(entries: DataFrame) -> DataFrame:
