@@ -249,8 +249,12 @@ def test_neighbours_match_brute_force():
         assert index.nearest(vector, 12)[0].tolist() == expected
 
 
-def test_search_matches_brute_force(docs, monkeypatch):
-    monkeypatch.setattr(search, "QUERY_BLOCK", 5)
+@pytest.mark.parametrize("shard", [search.SHARD, 5])
+def test_search_matches_brute_force(docs, monkeypatch, shard):
+    """With small shards, documents are searched in several rounds, and each round has several shards and query files."""
+    monkeypatch.setattr(search, "SHARD", shard)
+    monkeypatch.setattr(search, "GROWTH", 3)
+    monkeypatch.setattr(search, "QUERY_FILE", 7)
     found = defaultdict(list)
     for r in search.top_documents(docs.where("doc_id % 4 = 0"), docs, k=6).orderBy("query", "rank").collect():
         found[r["query"]].append((r.doc_id, round(r.score, 6)))
@@ -265,6 +269,25 @@ def test_search_matches_brute_force(docs, monkeypatch):
         assert found.get(query, []) == [(k, -s) for s, k in best]
 
 
+def test_search_among_many_copies(spark, monkeypatch):
+    monkeypatch.setattr(search, "SHARD", 20)
+    rows = [(f"k{k:03}", words(k % 3, 30)) for k in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id string, text string").repartition(4)
+    found = search.top_documents(docs.where("doc_id in ('k000', 'k100')"), docs, k=4)
+    assert sorted((r["query"], r["rank"], r.doc_id) for r in found.collect()) == [
+        *(("k000", n + 1, f"k{3 * n:03}") for n in range(4)), *(("k100", n + 1, f"k{3 * n + 1:03}") for n in range(4)),
+    ]
+
+
+def test_similar_columns_are_put_together():
+    pick = np.random.default_rng(3)
+    dense = np.eye(8)[:, pick.permutation(np.repeat(np.arange(8), 16))] + pick.random((8, 128)) / 10
+    order = search.alike(dense, 16)
+    highest = lambda columns: columns.reshape(8, 8, 16).max(axis=2).sum()
+    assert sorted(order) == list(range(128))
+    assert highest(dense[:, order]) < highest(dense) / 2
+
+
 def test_pipeline_keeps_one_row_of_each_group(spark):
     same, other, alone = words(1, 40), words(2, 40), words(3, 40)
     rows = [(5, same), (5, same), (7, same), (None, same), (None, other), (None, other), (None, alone), (5, words(4, 40))]
