@@ -1,11 +1,11 @@
-"""Reports on how orders are revised: retries that restore old versions, and revenue by first day."""
+"""Reports on how orders are revised: restored old versions, revenue by first day, periods of validity, and races between partitions."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordertally.operators.ledger import change_deltas
+from ordertally.operators.ledger import change_deltas, orders_contribution, revenue_contribution
 from ordertally.operators.messages import ARRIVAL_ORDER
 from ordertally.operators.sequence import with_previous
 
@@ -80,3 +80,40 @@ def cohort_revenue_development(messages: DataFrame) -> DataFrame:
             for c in ("orders", "counted_orders", "revenue")
         ],
     )
+
+
+def order_state_periods(messages: DataFrame) -> DataFrame:
+    """The longest periods in which each order's revenue and flag stayed the same; the last one has no end.
+
+    Of an order's messages that arrive at one instant only the last counts,
+    so no period is empty. Messages that repeat the current state begin none.
+    """
+    state = ["revenue", "revenue_counted"]
+    instants = messages.groupBy("id", "_arrival_us").agg(F.max_by(F.struct(*state), F.struct("partition", "offset")).alias("_state"))
+    versions = with_previous(instants.select("id", "_arrival_us", "_state.*"), ["id"], ["_arrival_us"], state)
+    same = F.col("has_previous")
+    for c in state:
+        same = same & F.col(c).eqNullSafe(F.col(f"prev_{c}"))
+    began = versions.where(~same).select("id", "_arrival_us", *state, (-F.col("_arrival_us")).alias("_from_last"))
+    return with_previous(began, ["id"], ["_from_last"], ["_arrival_us"], prefix="next").select(
+        "id", F.timestamp_micros("_arrival_us").alias("valid_from"), F.timestamp_micros("next_arrival_us").alias("valid_to"), *state
+    )
+
+
+def partition_race_orders(messages: DataFrame) -> DataFrame:
+    """Orders whose share of the totals depends on which topic partition is read first, and the range of their revenue.
+
+    Any partition may be read last, so an order can end as its last message in any of them.
+    """
+    counted = F.col("revenue_counted")
+    value = F.struct(orders_contribution(counted).alias("orders"), revenue_contribution(counted, F.col("revenue")).alias("revenue"))
+    finals = messages.groupBy("id", "partition").agg(
+        F.max_by(value, "offset").alias("final"), F.max(F.struct(*ARRIVAL_ORDER, value.alias("value"))).alias("newest")
+    )
+    outcomes = finals.groupBy("id").agg(
+        F.count("*").alias("partitions"), F.min("final").alias("lowest"), F.max("final").alias("highest"),
+        F.min("final.revenue").alias("lowest_revenue"), F.max("final.revenue").alias("highest_revenue"), F.max("newest").alias("newest"),
+    )
+    return outcomes.where("lowest <> highest").select(
+        "id", "partitions", "lowest_revenue", "highest_revenue", F.col("newest.value.revenue").alias("current_revenue")
+    )

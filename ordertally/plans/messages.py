@@ -307,3 +307,13 @@ def stale_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cohort_revenue_development(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the revenue of the orders first seen on each day develops as revisions arrive."""
     return revisions.cohort_revenue_development(_accepted(spark, tables_dir))
+
+
+def order_state_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods of validity of every order's state, to look up orders and totals as they stood at any moment."""
+    return revisions.order_state_periods(_accepted(spark, tables_dir))
+
+
+def partition_race_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose final share of the totals depends on the order in which topic partitions are read."""
+    return revisions.partition_race_orders(_accepted(spark, tables_dir))

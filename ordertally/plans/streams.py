@@ -240,11 +240,9 @@ def for_each_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def archive_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive raw payloads as text, one folder per arrival second; returns the archived lines."""
-    lines = message_plans.archive_raw(spark, tables_dir)
-    out = scratch_path(spark, "raw-archive")
-    text.write_text_by_batch(
-        lines.select(format_utc_second(F.col("batch_start")).alias("batch"), "line"), out, "batch"
-    )
+    lines = materialize(message_plans.archive_raw(spark, tables_dir), "raw-lines")
+    named = lines.withColumn("batch", format_utc_second(F.col("batch_start")))
+    text.write_text_by_batch(named, scratch_path(spark, "raw-archive"), "batch", order=["partition", "offset"])
     return lines
 
 
@@ -257,8 +255,8 @@ def export_counted_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_uncounted_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Uncounted orders as wire-payload text, one folder per batch; returns the lines."""
-    lines = history_plans.export_uncounted_orders(spark, tables_dir)
-    text.write_text_by_batch(lines, scratch_path(spark, "uncounted-orders"), "batch_id")
+    lines = materialize(history_plans.export_uncounted_orders(spark, tables_dir), "uncounted-lines")
+    text.write_text_by_batch(lines, scratch_path(spark, "uncounted-orders"), "batch_id", order=["seq"])
     return lines
 
 

@@ -30,3 +30,8 @@ def preview(stream: DataFrame, num_rows: int = 20, checkpoint: str | None = None
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
     return writer.start()
+
+
+def watch(stream: DataFrame, name: str, num_rows: int = 20):
+    """Keep the first ``num_rows`` rows of a stream in the in-memory table ``name``, which can be queried while it runs."""
+    return stream.limit(num_rows).writeStream.format("memory").queryName(name).outputMode("append").start()

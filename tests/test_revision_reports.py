@@ -141,3 +141,21 @@ def test_messages_for_kafka_keep_each_keys_order(spark):
         tasks[bytes(r["key"])].add(r["task"])
     assert sum(map(len, by_key.values())) == 400
     assert all(v == sorted(v) for v in by_key.values()) and all(len(t) == 1 for t in tasks.values())
+
+
+def test_state_periods_and_partition_races(spark, tables_dir, accepted):
+    by_id = defaultdict(list)
+    for m in accepted:
+        by_id[m["id"]].append(m)
+    periods, races = set(), set()
+    for order, same in by_id.items():
+        last_of_instant = list({m["arrival"]: m for m in same}.values())
+        began = [m for i, m in enumerate(last_of_instant) if not i or any(m[c] != last_of_instant[i - 1][c] for c in ("revenue", "revenue_counted"))]
+        for m, following in zip(began, [*began[1:], None]):
+            periods.add((order, m["arrival"], following and following["arrival"], m["revenue"], m["revenue_counted"]))
+        finals = {m["partition"]: value_of(m) for m in sorted(same, key=lambda m: m["offset"])}
+        if len(set(finals.values())) > 1:
+            revenue = [r for _, r in finals.values()]
+            races.add((order, len(finals), min(revenue), max(revenue), value_of(same[-1])[1]))
+    assert {tuple(r) for r in messages.order_state_periods(spark, tables_dir).collect()} == periods
+    assert {tuple(r) for r in messages.partition_race_orders(spark, tables_dir).collect()} == races
