@@ -23,6 +23,20 @@ def test_busy_batch_is_split_in_order_and_replaced(spark, scratch):
     assert archived(Path(scratch, "archive", "batch=3950")) == ["3950"]
 
 
+def test_new_archive_is_what_spark_would_write(spark, scratch):
+    rows = spark.createDataFrame(
+        [("2026-03-02 00:00:01", "a\r\nb"), ("2026-03-02 00:00:01", None), ("50%/[x]^{y}", "é"), (None, ""), ("", "z")], "batch string, line string"
+    )
+    write_text_by_batch(rows, f"{scratch}/new", "batch", partitions=3)
+    rows.withColumnRenamed("line", "value").write.partitionBy("batch").text(f"{scratch}/spark")
+    contents = lambda root: {
+        folder.name: sorted(b"".join(f.read_bytes() for f in folder.glob("part-*")).split(b"\n")) for folder in Path(scratch, root).glob("batch=*")
+    }
+    assert contents("new") == contents("spark")
+    # No Hadoop checksum beside a file: its tasks wrote it without a process for each file.
+    assert not list(Path(scratch, "new").glob("batch=*/.*"))
+
+
 def test_watched_stream_shows_every_row_up_to_its_limit(spark, scratch):
     spark.range(30).repartition(3).write.parquet(f"{scratch}/rows")
     stream = spark.readStream.schema("id long").option("maxFilesPerTrigger", 1).parquet(f"{scratch}/rows")
