@@ -30,7 +30,7 @@ from ordertally.operators.messages import message_changes
 from ordertally.sinks import files, topics
 from ordertally.streaming.runner import for_each_batch
 from ordertally.streaming.runs import RUN_LENGTH, checkpoint_path, run_number
-from ordertally.streaming.state import CHANGE_SCHEMA, RECENT, STORED, VERSION_SCHEMA, stored_versions, stream_versions, version_changes
+from ordertally.streaming.state import CHANGE_SCHEMA, HELD, RECENT, STORED, VERSION_SCHEMA, stored_versions, stream_versions, version_changes
 
 RESULT_TOPIC = "order-results"
 LOG_SCHEMA = CHANGE_SCHEMA + ", micro_batch bigint, step int"
@@ -46,17 +46,19 @@ def arrival(micros: str = "_arrival_us"):
 class RevisionLedger:
     """One ledger job, whose outputs and checkpoint are kept under ``out_dir``.
 
-    The state keeps the latest ``recent`` versions of every order.
+    The state keeps the latest ``recent`` versions of every order. ``held`` bounds the versions of one order that a task collects.
     """
 
     def __init__(
-        self, spark: SparkSession, out_dir: str, initial_entries: DataFrame | None = None, seed_totals: DataFrame | None = None, recent: int = RECENT
+        self, spark: SparkSession, out_dir: str, initial_entries: DataFrame | None = None, seed_totals: DataFrame | None = None,
+        recent: int = RECENT, held: int = HELD,
     ):
         self.spark = spark
         self.out = out_dir.rstrip("/")
         self.initial_entries = initial_entries
         self.seed_totals = seed_totals
         self.recent = recent
+        self.held = held
         self.run = 0
 
     # -- start -----------------------------------------------------------------
@@ -87,7 +89,7 @@ class RevisionLedger:
         """Apply a stream of order-topic envelopes; ``available_now`` stops at the end of what it holds."""
         self.start()
         before = self.spark.readStream.schema(VERSION_SCHEMA).parquet(f"{self.out}/start/versions-{self.run}")
-        changes = version_changes(stream_versions(envelopes).unionByName(before), self.recent)
+        changes = version_changes(stream_versions(envelopes).unionByName(before), self.recent, self.held)
         return for_each_batch(changes, self.process, checkpoint_path(self.out), available_now=available_now, processing_time=processing_time)
 
     def quarantine_rejects(self, envelopes: DataFrame, available_now: bool = False) -> StreamingQuery:

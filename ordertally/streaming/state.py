@@ -5,10 +5,14 @@ that arrives is placed among them: it gets a change row, and so does the
 message after it, whose predecessor it became. Rows say by how much they move
 the totals, so sums over them are right however the topic is cut into
 micro-batches and however unevenly its partitions are read.
+
+Orders share groups of state by the hash of their id, because handing a group
+to Python takes milliseconds, and placing an order's versions takes microseconds.
 """
 
 from __future__ import annotations
 
+import pickle
 import struct
 from collections.abc import Iterator
 
@@ -22,6 +26,10 @@ from ordertally.operators.decode import accepted, decode_envelopes
 
 #: Versions kept per order. Messages older than all of them are handed on without a change, to be placed from the recorded changes.
 RECENT = 1000
+#: New versions of one order that a task collects before it hands the older ones on in the same way.
+HELD = 20_000
+#: Groups of state that all orders share. A checkpoint depends on this number.
+GROUPS = 2048
 #: Arrival of versions that the store held before the first message.
 STORED = -1
 
@@ -33,7 +41,8 @@ CHANGE_SCHEMA = VERSION_SCHEMA + (
     "orders_final bigint, revenue_final bigint"
 )
 COLUMNS = [column.split()[0] for column in CHANGE_SCHEMA.split(", ")]
-STATE_SCHEMA = "versions binary, complete boolean"
+#: For each order of the group, its packed versions, and whether these are all that it ever had.
+STATE_SCHEMA = "orders binary"
 LAYOUT = "<qiqq?"
 
 
@@ -99,27 +108,53 @@ def place_versions(known: list[tuple], complete: bool, new: dict[tuple, tuple])
     return merged, rows
 
 
-def version_changes(versions: DataFrame, recent: int = RECENT) -> DataFrame:
-    """Change rows of a stream of versions. Copies of a message among an order's ``recent`` kept versions give none."""
+def _waiting(order: str, at: tuple, values: tuple) -> tuple:
+    """The row of a message that is handed on without a change."""
+    return (order, *at, *values, None, False, 0, 0, 0, 0, 0, 0)
+
+
+def _hand_on_older(order: str, new: dict[tuple, tuple], held: int) -> list[tuple]:
+    """Take all but the newest ``held`` versions out of ``new`` and return their rows. A version from the store stays."""
+    older = [at for at in sorted(new)[:-held] if at[0] != STORED]
+    return [_waiting(order, at, new.pop(at)) for at in older]
+
+
+def version_changes(versions: DataFrame, recent: int = RECENT, held: int = HELD) -> DataFrame:
+    """Change rows of a stream of versions. Copies of a message among an order's ``recent`` kept versions give none.
+
+    However many messages a micro-batch brings for one order, a task holds at most twice ``held`` of them.
+    """
 
     def revise(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        packed, complete = state.get if state.exists else (b"", True)
-        known = list(struct.iter_unpack(LAYOUT, packed))
-        seen = {version[:3] for version in known}
-        new = {}
+        orders = pickle.loads(state.get[0]) if state.exists else {}
+        new, cut = {}, set()
         for rows in batches:
-            for at, *values in zip(zip(*(rows[c].tolist() for c in COLUMNS[1:4])), *(rows[c].tolist() for c in COLUMNS[4:7])):
-                if at not in seen:
-                    new[at] = values
-        if not new:
-            return
-        merged, rows = place_versions(known, complete, new)
-        state.update((b"".join(struct.pack(LAYOUT, *version) for version in merged[-recent:]), complete and len(merged) <= recent))
-        if rows:
-            yield pd.DataFrame([(key[0], *row) for row in rows], columns=COLUMNS)
+            older = []
+            for order, arrival, partition, offset, *values in zip(*(rows[c].tolist() for c in COLUMNS[:7])):
+                mine = new.setdefault(order, {})
+                mine[arrival, partition, offset] = values
+                if len(mine) > 2 * held:
+                    older += _hand_on_older(order, mine, held)
+                    cut.add(order)
+            if older:
+                yield pd.DataFrame(older, columns=COLUMNS)
+        changes = []
+        for order, mine in new.items():
+            packed, complete = orders.get(order, (b"", True))
+            known = list(struct.iter_unpack(LAYOUT, packed))
+            for version in known:
+                mine.pop(version[:3], None)
+            if mine:
+                merged, rows = place_versions(known, complete, mine)
+                orders[order] = b"".join(struct.pack(LAYOUT, *version) for version in merged[-recent:]), complete and order not in cut and len(merged) <= recent
+                changes += [(order, *row) for row in rows]
+        state.update((pickle.dumps(orders),))
+        if changes:
+            yield pd.DataFrame(changes, columns=COLUMNS)
 
     use_disk_state(versions.sparkSession)
-    return versions.groupBy("id").applyInPandasWithState(revise, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    grouped = versions.withColumn("_group", F.pmod(F.xxhash64("id"), F.lit(GROUPS))).groupBy("_group")
+    return grouped.applyInPandasWithState(revise, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
 def running_totals(changes: DataFrame) -> DataFrame:
