@@ -58,7 +58,7 @@ def parse_document(text: Column) -> Column:
 
 def parse_object(text: Column) -> Column:
     """VARIANT of a text that holds exactly one JSON object, else NULL."""
-    return F.when(F.ltrim(F.translate(text, "\t\r\n", "   ")).startswith("{"), parse_document(text))
+    return F.when(text.rlike(r"^[ \t\r\n]*\{"), parse_document(text))
 
 
 def _path(name: str) -> str:

@@ -16,6 +16,7 @@ import pickle
 import struct
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,8 @@ CHANGE_SCHEMA = VERSION_SCHEMA + (
     "orders_final bigint, revenue_final bigint"
 )
 COLUMNS = [column.split()[0] for column in CHANGE_SCHEMA.split(", ")]
+ARRAYS = {"string": "object", "bigint": "int64", "int": "int32", "boolean": "bool"}
+KINDS = [ARRAYS[column.split()[1]] for column in CHANGE_SCHEMA.split(", ")]
 #: For each order of the group, its packed versions, and whether these are all that it ever had.
 STATE_SCHEMA = "orders binary"
 LAYOUT = "<qiqq?"
@@ -79,17 +82,38 @@ def _adds(version: tuple | None) -> tuple[int, int]:
     return (1, version[3]) if version is not None and version[4] else (0, 0)
 
 
+def _append_versions(known: list[tuple], new: dict[tuple, tuple]) -> tuple[list[tuple], list[tuple]]:
+    """What :func:`place_versions` returns where all new versions follow the known ones, as nearly all do."""
+    merged, rows, change = list(known), [], "update" if known else "create"
+    orders, revenue = first = _adds(known[-1] if known else None)
+    for at in sorted(new):
+        amount, counted, event_text = new[at]
+        merged.append((*at, amount, counted))
+        now = (1, amount) if counted else (0, 0)
+        if at[0] == STORED:
+            first = now
+        else:
+            delta = now[0] - orders, now[1] - revenue
+            rows.append((*at, amount, counted, event_text, change, False, *delta, *delta, 0, 0))
+        orders, revenue = now
+        change = "update"
+    if rows:
+        rows[-1] = (*rows[-1][:7], True, *rows[-1][8:12], orders - first[0], revenue - first[1])
+    return merged, rows
+
+
 def place_versions(known: list[tuple], complete: bool, new: dict[tuple, tuple]) -> tuple[list[tuple], list[tuple]]:
     """Merge new versions into the known ones; returns all versions and the change rows, both without ``id``.
 
     Versions are (arrival, partition, offset, revenue, counted). ``new`` maps their first three values to the rest and the event
     time. ``complete`` says that no older versions than the known ones exist.
     """
-    early = set() if complete or not known else {at for at in new if at < known[0][:3]}
+    if not known or not new or min(new) > known[-1][:3]:
+        return _append_versions(known, new)
+    early = set() if complete else {at for at in new if at < known[0][:3]}
     merged = sorted(known + [(*at, *new[at][:2]) for at in new if at not in early])
     before = dict(zip((v[:3] for v in known), [None, *known]))
-    last = known[-1] if known else next((v for v in merged if v[0] == STORED), None)
-    moved = [a - b for a, b in zip(_adds(merged[-1] if merged else None), _adds(last))]
+    moved = [a - b for a, b in zip(_adds(merged[-1]), _adds(known[-1]))]
     rows = [(*at, *new[at], None, False, 0, 0, 0, 0, 0, 0) for at in early]
     for place, version in enumerate(merged):
         at = version[:3]
@@ -108,6 +132,11 @@ def place_versions(known: list[tuple], complete: bool, new: dict[tuple, tuple])
     return merged, rows
 
 
+def _frame(rows: list[tuple]) -> pd.DataFrame:
+    """Change rows as a frame. Pandas would take several times longer to find out the types by itself."""
+    return pd.DataFrame({name: np.array(values, kind) for name, kind, values in zip(COLUMNS, KINDS, zip(*rows))}, copy=False)
+
+
 def _waiting(order: str, at: tuple, values: tuple) -> tuple:
     """The row of a message that is handed on without a change."""
     return (order, *at, *values, None, False, 0, 0, 0, 0, 0, 0)
@@ -130,14 +159,17 @@ def version_changes(versions: DataFrame, recent: int = RECENT, held: int = HELD)
         new, cut = {}, set()
         for rows in batches:
             older = []
-            for order, arrival, partition, offset, *values in zip(*(rows[c].tolist() for c in COLUMNS[:7])):
-                mine = new.setdefault(order, {})
-                mine[arrival, partition, offset] = values
+            order_ids, *columns = (rows[c].tolist() for c in COLUMNS[:7])
+            for order, at, values in zip(order_ids, zip(*columns[:3]), zip(*columns[3:])):
+                mine = new.get(order)
+                if mine is None:
+                    mine = new[order] = {}
+                mine[at] = values
                 if len(mine) > 2 * held:
                     older += _hand_on_older(order, mine, held)
                     cut.add(order)
             if older:
-                yield pd.DataFrame(older, columns=COLUMNS)
+                yield _frame(older)
         changes = []
         for order, mine in new.items():
             packed, complete = orders.get(order, (b"", True))
@@ -150,7 +182,7 @@ def version_changes(versions: DataFrame, recent: int = RECENT, held: int = HELD)
                 changes += [(order, *row) for row in rows]
         state.update((pickle.dumps(orders),))
         if changes:
-            yield pd.DataFrame(changes, columns=COLUMNS)
+            yield _frame(changes)
 
     use_disk_state(versions.sparkSession)
     grouped = versions.withColumn("_group", F.pmod(F.xxhash64("id"), F.lit(GROUPS))).groupBy("_group")
