@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from math import log
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -279,6 +280,20 @@ def test_search_among_many_copies(spark, monkeypatch):
     ]
 
 
+def test_scores_beyond_single_precision_are_ranked_exactly(monkeypatch):
+    """Common terms are first scored in single precision, which can't tell these documents apart."""
+    monkeypatch.setattr(search, "PAIRS", 7)
+    n, terms = 400, np.arange(3, dtype=np.uint64)
+    lengths = 10**8 + np.random.default_rng(5).permutation(n)
+    rows, held = np.repeat(np.arange(n, dtype=np.int32), 3), np.tile(terms, n)
+    shard = search.Shard(np.arange(n), lengths, rows, held, np.ones(3 * n), 1e8)
+    queries = search.Queries(pa.array([1, 2]), np.array([0, 3, 5]), np.concatenate([terms, terms[:2]]), np.full(5, 1e3), np.zeros(2), np.zeros(2, object))
+    query, document, score = shard.best(queries, 10)
+    assert query.tolist() == [0] * 10 + [1] * 10
+    assert document.tolist() == np.argsort(lengths)[:10].tolist() * 2
+    assert len(np.unique(score.astype(np.float32))) < len(np.unique(score)) == 20
+
+
 def test_similar_columns_are_put_together():
     pick = np.random.default_rng(3)
     dense = np.eye(8)[:, pick.permutation(np.repeat(np.arange(8), 16))] + pick.random((8, 128)) / 10
