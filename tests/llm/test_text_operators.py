@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ordertally.llm import chat, decontamination, language, line_dedup, pii, search, simhash, tokenization, toxicity, warc
+from ordertally.llm.common import BATCH_BYTES, map_rows
 from ordertally.llm.graph import connected_components
 
 DOCS = "doc_id long, text string"
@@ -85,6 +86,12 @@ def test_crowds_of_near_copies_stay_linked(spark, monkeypatch):
     assert roots == expected and len(roots) >= 250
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    texts = spark.range(4000, numPartitions=1).select(F.repeat(F.lit("word "), 2000).alias("text"))
+    sizes = [r.bytes for r in map_rows(texts, lambda batch: {"bytes": [batch.nbytes]}, "bytes long").collect()]
+    assert sum(sizes) >= 4000 * 10_000 and max(sizes) < 2 * BATCH_BYTES
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {(r.node, r.root) for r in connected_components(links).collect()} == {(k, 0) for k in range(1, 201)}
