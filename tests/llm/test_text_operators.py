@@ -86,6 +86,13 @@ def test_crowds_of_near_copies_stay_linked(spark, monkeypatch):
     assert roots == expected and len(roots) >= 250
 
 
+def test_many_fingerprints_are_indexed_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "INDEXED", 100)
+    index = simhash._indexed(spark.range(1000, numPartitions=1).select(F.xxhash64("id").alias("bits")))
+    sizes = [r["count"] for r in index.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 64 * 1000 and max(sizes) <= 64 * 110
+
+
 def test_long_texts_reach_python_in_small_batches(spark):
     texts = spark.range(4000, numPartitions=1).select(F.repeat(F.lit("word "), 2000).alias("text"))
     sizes = [r.bytes for r in map_rows(texts, lambda batch: {"bytes": [batch.nbytes]}, "bytes long").collect()]
