@@ -154,11 +154,14 @@ def result_topic_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     totals = job.batch_totals().select(
         "batch_start", F.lit("totals").alias("kind"), wire.totals_payload(F.col("total_orders"), F.col("total_revenue")).alias("payload"), *no_order
     )
-    feed = materialize(ids.unionByName(revenue).unionByName(totals), "result-feed")
+    # A stored key, though empty, spreads the feed over tasks as for any other topic. A constant would drop out of the shuffle's hash.
+    feed = materialize(ids.unionByName(revenue).unionByName(totals).withColumn("key", F.lit(None).cast("binary")), "result-feed")
     rank = F.when(F.col("kind") == "id", 0).when(F.col("kind") == "batch_revenue", 1).otherwise(2)
+    # Only the revenue messages of a second need their text to tell which comes first.
+    text = F.when(F.col("kind") == "batch_revenue", F.col("payload"))
     topics.publish(
-        feed, f"{job.out}/feed", "order-results", F.lit(None).cast("binary"), F.col("payload"),
-        [F.unix_seconds("batch_start"), rank, F.col("_arrival_us"), F.col("partition"), F.col("offset"), F.col("payload")], 1,
+        feed, f"{job.out}/feed", "order-results", F.col("key"), F.col("payload"),
+        [F.unix_seconds("batch_start"), rank, F.col("_arrival_us"), F.col("partition"), F.col("offset"), text], 1, landed=True,
     )
     return feed.select("batch_start", "kind", "payload")
 

@@ -27,12 +27,15 @@ def topic_envelopes(
     order: list[Column],
     partitions: int,
     start_offsets: DataFrame | None = None,
+    landed: bool = False,
 ) -> DataFrame:
     """Envelopes of messages for one topic: partition by key hash, dense offsets in ``order`` per partition.
 
     Offsets are running counts per topic partition (split into ranges when a
     partition is large, see :func:`ordertally.operators.sequence.running_totals`)
     and continue from ``start_offsets`` (partition, end_offset) when given.
+    ``landed=True`` says that the messages are a stored table, so they are not
+    written again before they are numbered.
     """
     keyed = messages.select(
         key.alias("key"),
@@ -41,7 +44,7 @@ def topic_envelopes(
         *[o.alias(f"_o{i}") for i, o in enumerate(order)],
         F.lit(1).cast("bigint").alias("_one"),
     )
-    numbered = running_totals(keyed, [f"_o{i}" for i in range(len(order))], ["_one"], key_cols=["partition"])
+    numbered = running_totals(keyed, [f"_o{i}" for i in range(len(order))], ["_one"], key_cols=["partition"], landed=landed)
     if start_offsets is not None:
         numbered = numbered.join(broadcast_if_small(start_offsets), "partition", "left")
         base = F.coalesce(F.col("end_offset"), F.lit(0))
@@ -92,8 +95,9 @@ def publish(
     order: list[Column],
     partitions: int = 8,
     kafka_options: dict | None = None,
+    landed: bool = False,
 ) -> None:
-    """Append messages to a topic.
+    """Append messages to a topic. ``landed=True`` says that they are a stored table.
 
     With ``kafka_options`` (bootstrap servers and so on) the Kafka sink is
     used and the broker assigns partitions and offsets; otherwise envelopes
@@ -118,7 +122,7 @@ def publish(
             .groupBy("partition")
             .agg((F.max("offset") + 1).alias("end_offset"))
         )
-    envelopes = topic_envelopes(messages, topic, key.cast("binary"), value.cast("binary"), order, partitions, ends)
+    envelopes = topic_envelopes(messages, topic, key.cast("binary"), value.cast("binary"), order, partitions, ends, landed)
     envelopes.write.mode("append").parquet(location)
 
 

@@ -27,6 +27,7 @@ from ordertally.functions.timecols import parse_wire_time, utc_second
 from ordertally.operators.decode import decode_envelopes
 from ordertally.operators.ledger import totals_history
 from ordertally.operators.messages import message_changes
+from ordertally.session import materialize
 from ordertally.sinks import files, topics
 from ordertally.streaming.runner import for_each_batch
 from ordertally.streaming.runs import RUN_LENGTH, checkpoint_path, run_number
@@ -120,8 +121,11 @@ class RevisionLedger:
 
     def _placed(self, early: DataFrame, number: int) -> DataFrame:
         """Change rows for messages older than the versions kept in the state, and for those whose predecessor they became."""
-        log = self._read([*self.committed_batches(), number]).where("change is not null").join(early.select("id").distinct(), "id", "left_semi")
         columns = ["id", "_arrival_us", "partition", "offset", "revenue", "revenue_counted"]
+        # With their number known, a few orders pick their changes while the log is read; otherwise all of it would be shuffled.
+        orders = materialize(early.select("id").distinct(), "orders-to-place")
+        log = self._read([*self.committed_batches(), number]).where("change is not null").join(orders, "id", "left_semi")
+        log = materialize(log.select(*columns, "change", *MOVED, "micro_batch", "step"), "changes-of-orders")
         late = early.where(F.col("_arrival_us") > STORED)
         sequence = log.select(*columns).unionByName(late.select(*columns)).distinct().withColumn("arrival", arrival())
         revised = message_changes(sequence, self._versions(self.run).where(F.col("_arrival_us") == STORED))

@@ -1,5 +1,6 @@
 """Streaming jobs: equal to their table forms, across a restart, and unchanged by a replayed batch."""
 
+import datetime as dt
 import json
 import os
 import random
@@ -12,10 +13,10 @@ from pyspark.sql import functions as F
 from helpers import assert_same_rows
 from ordertally.functions import wire
 from ordertally.functions.timecols import utc_second
-from ordertally.operators import store
+from ordertally.operators import sequence, store
 from ordertally.plans import messages as message_plans
 from ordertally.plans import streams
-from ordertally.sinks import files
+from ordertally.sinks import files, topics
 from ordertally.sources import tables
 from ordertally.sources.topics import read_replay
 from ordertally.streaming import ledger, runs
@@ -158,6 +159,48 @@ def test_one_feed_carries_what_all_jobs_report(spark, smallest):
     assert_same_rows(streams.result_topic_feed(spark, smallest), expected)
 
 
+def made_up_topic(spark, sent):
+    """Envelopes of (second, partition, offset, id, revenue, counted), made up for a test; without an id, there is no value."""
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    return spark.createDataFrame([
+        (None, order and json.dumps({"id": order, "revenue": revenue, "revenue_counted": counted}).encode(), "order-events", partition, offset,
+         start + dt.timedelta(seconds=second))
+        for second, partition, offset, order, revenue, counted in sent
+    ], topics.ENVELOPE_SCHEMA)
+
+
+def no_second_copy(rows, name):
+    raise AssertionError(f"stored rows were written again as {name}")
+
+
+def test_the_feed_is_published_in_order_from_its_stored_rows(spark, scratch, monkeypatch):
+    sent = [
+        (0.5, 0, 1, "7", 10, True), (0.5, 1, 0, "7", 4, False), (0.2, 0, 0, "007", 5, True), (0.3, 1, 1, None, 0, True),
+        (0.2, 0, 0, "007", 5, True), (1.1, 0, 2, "007", 6, True),
+    ]
+    made_up_topic(spark, sent).write.parquet(f"{scratch}/order_messages.parquet")
+    spark.createDataFrame([("other", "text")], "key string, value string").write.parquet(f"{scratch}/store_snapshot.parquet")
+    publish, places = topics.publish, []
+
+    def watched(messages, location, *args, **options):
+        places.append(location)
+        with monkeypatch.context() as numbering:
+            numbering.setattr(sequence, "materialize", no_second_copy)
+            publish(messages, location, *args, **options)
+
+    monkeypatch.setattr(topics, "publish", watched)
+    feed = streams.result_topic_feed(spark, scratch)
+    published = [bytes(r["value"]).decode() for r in topics.read_topic(spark, places[0]).orderBy("offset").collect()]
+    assert published == [
+        '"007"', '"7"', '"7"',
+        '{"batch_start": "2026-03-02 00:00:00", "revenue_counted": false, "revenue": 4}',
+        '{"batch_start": "2026-03-02 00:00:00", "revenue_counted": true, "revenue": 15}',
+        '{"total_revenue": 5, "total_orders": 1}',
+        '"007"', '{"batch_start": "2026-03-02 00:00:01", "revenue_counted": true, "revenue": 6}', '{"total_revenue": 6, "total_orders": 1}',
+    ]
+    assert sorted(r["payload"] for r in feed.collect()) == sorted(published)
+
+
 def test_both_jobs_leave_one_store(spark, smallest):
     expected = {r.key: r.value for r in tables.store_snapshot(spark, smallest).collect()}
     orders = store.stored_entry_payloads(message_plans.stream_latest(spark, smallest)).collect()
