Look for stale redeliveries only in orders with retries

Symptom: stale_redeliveries put the messages of every order in sequence, although only an order that received the same delivery twice can have a stale one. It read all stored messages six times.
Evidence: On 162,000 messages the query read 1,111,231 rows and shuffled 58 MB.
Fix: Orders with a repeated delivery are found first, and the existing steps run on their messages alone. Where nearly all orders have retries, this adds two reads and saves nothing.
Effect: at 1 GB of input CPU 637 -> 614 s, shuffle 5.89 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 5.07 -> 3.98 GB, longest task 24 -> 28 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2947 -> 2388 s, shuffle 36.07 -> 21.74 GB, spill 0.00 -> 0.00 GB, read 30.60 -> 23.97 GB, longest task 46 -> 43 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 632 -> 598 s, shuffle 5.89 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 5.08 -> 3.97 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ordertally.operators.ledger import change_deltas, orders_contribution, revenue_contribution
 from ordertally.operators.messages import ARRIVAL_ORDER
 from ordertally.operators.sequence import with_previous
+from ordertally.session import materialize
 
 
 def delivery_digest(key: Column, value: Column) -> Column:
@@ -22,7 +23,13 @@ def stale_redeliveries(messages: DataFrame) -> DataFrame:
     ``messages`` is a stored table of accepted messages with their
     ``delivery`` digest. A retry right after its original restores nothing
     and is left out.
+
+    Equal deliveries carry the same id, so only orders with a repeated
+    delivery can have a stale one. They are picked first, and all other
+    messages are left alone.
     """
+    retried = messages.groupBy("delivery", "id").count().where("count > 1").select("id").distinct()
+    messages = materialize(messages.join(materialize(retried, "retried-orders"), "id", "left_semi"), "retried-messages")
     position = F.struct(*ARRIVAL_ORDER)
     changes = change_deltas(
         with_previous(messages, ["id"], ARRIVAL_ORDER, ["revenue", "revenue_counted", "delivery"], landed=True)

@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from ordertally.operators import store
+from ordertally.operators import revisions, store
 from ordertally.plans import messages, streams
 from ordertally.sinks.store import VersionedTable
 from ordertally.sinks.topics import ENVELOPE_SCHEMA, in_key_order
@@ -71,7 +71,7 @@ def test_changes_late_and_version_history(spark, tables_dir, accepted):
     assert sorted(tuple(r) for r in messages.store_version_history(spark, tables_dir).collect()) == expected
 
 
-def test_stale_redeliveries(spark, scratch):
+def test_stale_redeliveries(spark, scratch, monkeypatch):
     # Orders made up for this test: (key, id, revenue) in arrival order.
     sent = [
         (b"1", "1", 10), (b"1", "1", 20), (b"1", "1", 10),  # the retry restores 10 and stays current
@@ -85,10 +85,19 @@ def test_stale_redeliveries(spark, scratch):
          start + dt.timedelta(seconds=n))
         for n, (key, i, r) in enumerate(sent)
     ]
-    envelopes.append(envelopes[3])  # a copy of one envelope is no retry
+    envelopes.append(envelopes[6])  # a copy of one envelope is no retry
+    envelopes += [(None, None, "order-events", 1, n, start) for n in range(2)]  # nor are messages without a value
     spark.createDataFrame(envelopes, ENVELOPE_SCHEMA).write.parquet(f"{scratch}/order_messages.parquet")
+    followed, with_previous = set(), revisions.with_previous
+
+    def noted(rows, *args, **options):
+        followed.update(r["id"] for r in rows.select("id").collect())
+        return with_previous(rows, *args, **options)
+
+    monkeypatch.setattr(revisions, "with_previous", noted)
     found = sorted(tuple(r) for r in messages.stale_redeliveries(spark, scratch).collect())
     assert found == [(0, 2, "1", 0, -10, True), (0, 11, "4", 0, -1, False)]
+    assert followed == {"1", "2", "4"}  # order 3 had no retry, so its messages need not be put in sequence
 
 
 def test_cohort_revenue_development(spark, tables_dir, accepted):
