@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertally.functions import wire
@@ -45,6 +45,6 @@ def routed_orders(messages: DataFrame, counted: bool) -> DataFrame:
     )
 
 
-def id_messages(messages: DataFrame) -> DataFrame:
-    """Every message's id as a JSON string, quotes included, as the relay publishes it."""
-    return messages.select("partition", "offset", wire.json_quote(F.col("id")).alias("payload"))
+def id_messages(messages: DataFrame, *kept: Column | str) -> DataFrame:
+    """Every message's id as a JSON string, quotes included, as the relay publishes it; with the ``kept`` columns, if any."""
+    return messages.select("partition", "offset", wire.json_quote(F.col("id")).alias("payload"), *kept)

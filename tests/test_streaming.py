@@ -231,6 +231,20 @@ def test_relay_and_analytics_outputs(spark, topic_tables, scratch):
         assert len([n for n in files.list_names(spark, f"{base}/{d}") if n.startswith("part-")]) == 1
 
 
+def test_the_relay_numbers_its_messages_from_their_stored_rows(spark, scratch, monkeypatch):
+    first = [(2, 0, 1, "7", 1, True), (1, 0, 0, "7", 2, True), (1, 1, 0, None, 0, True), (2, 0, 1, "7", 1, True)]
+    second = [*first, (0, 1, 1, "8", 3, False)]  # the first messages come again
+    relay = OrderRelay(spark, f"{scratch}/relay", spark.createDataFrame([("id:7", "text")], "key string, value string"))
+    monkeypatch.setattr(sequence, "materialize", no_second_copy)
+    for number, sent in enumerate((first, [], second)):
+        relay.process(made_up_topic(spark, sent), number)
+    assert sorted(tuple(r) for r in relay.published().collect()) == [(0, 0, '"7"'), (0, 1, '"7"'), (1, 1, '"8"')]
+    assert [(r["offset"], bytes(r["value"])) for r in relay.read("result_topic", topics.ENVELOPE_SCHEMA).orderBy("offset").collect()] == [
+        (0, b'"7"'), (1, b'"7"'), (2 << 32, b'"8"')
+    ]
+    assert sorted((r["id"], r["exists"]) for r in relay.probes().collect()) == [("7", True), ("7", True), ("8", False)]
+
+
 def expected_relay_store(spark, tables_dir):
     """The given store, with the latest version of every order under its relay key."""
     orders = message_plans.stream_latest(spark, tables_dir).select(
